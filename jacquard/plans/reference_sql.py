@@ -135,3 +135,132 @@ DOCUMENTS_NEAR_COPIES_SQL = (
     "FROM post a JOIN post b ON a.tok = b.tok AND a.doc_id < b.doc_id GROUP BY ALL) "
     "SELECT id_a, id_b, o / (na + nb - o) AS similarity FROM ov WHERE o / (na + nb - o) >= 0.8::DOUBLE"
 )
+
+
+def segments(words_col: str, n_col: str, tau: float) -> str:
+    """Segments of a token list at τ: m contiguous runs, m in doubles, the
+    first n mod m one token longer, each joined by a space."""
+    m = f"least({n_col}, ceil((1.0::DOUBLE - {tau}::DOUBLE) / {tau}::DOUBLE * {n_col}) + 1)::INT"
+    return (
+        f"(SELECT list_transform(range(mm), lambda i: array_to_string("
+        f"{words_col}[i * (nn // mm) + least(i, nn % mm) + 1 : i * (nn // mm) + least(i, nn % mm) + (nn // mm) + (i < nn % mm)::INT], ' ')) "
+        f"FROM (SELECT {n_col} AS nn, {m} AS mm))"
+    )
+
+
+STOP_WORD_LIST = "['a', 'an', 'the', 'in', 'on', 'at', 'for', 'with', 'to', 'from']"
+
+# One row per request: τ null means 0.8, method trimmed and lowercased.
+REQUESTS = (
+    "req AS (SELECT request_id, any_value(query) AS query, any_value(coalesce(tau, 0.8)) AS tau, "
+    "any_value(lower(trim(method))) AS method FROM search_requests GROUP BY request_id), "
+    f"rq AS (SELECT request_id, tau, method, {words('query')} AS qw, list_distinct({words('query')}) AS qt "
+    "FROM req WHERE tau > 0 AND tau <= 1), "
+    "rq2 AS (SELECT request_id, tau, method, qw, qt, len(qt) AS qn FROM rq WHERE len(qt) > 0)"
+)
+
+_SCORED = (
+    "scored AS (SELECT r.request_id, c.rec_id, "
+    "len(list_intersect(r.qt, c.t)) / (r.qn + c.n - len(list_intersect(r.qt, c.t))) AS similarity, r.tau "
+    "FROM rq2 r CROSS JOIN recs c)"
+)
+
+SCAN_SELECT_SQL = (
+    f"WITH {CURRENT}, {_recs(True)}, {REQUESTS}, {_SCORED} "
+    "SELECT request_id, rec_id, similarity FROM scored WHERE similarity >= tau"
+)
+TOKEN_SELECT_SQL = SCAN_SELECT_SQL
+
+PREFIX_SELECT_SQL = (
+    f"WITH {CURRENT}, {_recs(True)}, {REQUESTS}, {_SCORED} "
+    "SELECT request_id, rec_id, similarity FROM scored WHERE similarity >= tau AND tau >= 0.6"
+)
+
+SEGMENT_SELECT_SQL = (
+    f"WITH {CURRENT}, recw AS (SELECT rec_id, {words('title')} AS w FROM cur WHERE kind <> 'www'), "
+    "recs AS (SELECT rec_id, w, list_distinct(w) AS t, len(list_distinct(w)) AS n FROM recw WHERE len(w) > 0), "
+    f"{REQUESTS}, {_SCORED}, "
+    f"rseg AS (SELECT DISTINCT rec_id, unnest({segments('w', 'len(w)', 0.6)}) AS sig FROM recs), "
+    f"qseg AS (SELECT DISTINCT request_id, unnest({segments('qw', 'len(qw)', 0.6)}) AS sig FROM rq2 WHERE tau >= 0.6), "
+    "shared AS (SELECT DISTINCT request_id, rec_id FROM qseg JOIN rseg USING (sig) "
+    f"WHERE NOT list_contains({STOP_WORD_LIST}, sig)) "
+    "SELECT request_id, rec_id, similarity FROM scored JOIN shared USING (request_id, rec_id) WHERE similarity >= tau"
+)
+
+NUMBER_MATCHES_SQL = (
+    f"WITH {CURRENT}, {_recs(True)}, {REQUESTS}, {_SCORED} "
+    "SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, rec_id) AS match_no, "
+    "rec_id, similarity FROM scored WHERE similarity >= tau"
+)
+
+TOP_K_MATCHES_SQL = (
+    "SELECT request_id, match_no::INT AS rank, rec_id, similarity FROM (" + NUMBER_MATCHES_SQL + ") WHERE match_no <= 10"
+)
+
+LIST_MEASURE_SCAN_SELECT_SQL = (
+    f"WITH {CURRENT}, recw AS (SELECT rec_id, {words('title')} AS w FROM cur WHERE kind <> 'www'), "
+    f"{REQUESTS}, s AS (SELECT r.request_id, c.rec_id, r.tau, "
+    "len(list_filter(c.w, lambda x: list_contains(r.qw, x))) AS i, len(c.w) AS nr, len(r.qw) AS nq "
+    "FROM rq2 r CROSS JOIN recw c WHERE len(c.w) > 0) "
+    "SELECT request_id, rec_id, i / (nr + nq - i) AS score FROM s WHERE i / (nr + nq - i) >= tau"
+)
+
+# Rarest-first prefixes: frequency over the corpus, then code point.
+_RAREST = (
+    "freq AS (SELECT tok, count(*) AS f FROM (SELECT unnest(t) AS tok FROM recs) GROUP BY tok), "
+    "rpos AS (SELECT rec_id, n, tok, row_number() OVER (PARTITION BY rec_id ORDER BY coalesce(f, 0), tok) - 1 AS pos "
+    "FROM (SELECT rec_id, n, unnest(t) AS tok FROM recs) LEFT JOIN freq USING (tok)), "
+    "rpre AS (SELECT rec_id, tok AS sig FROM rpos WHERE pos < n - ceil(0.6::DECIMAL(12,9) * n) + 1), "
+    "qpos AS (SELECT request_id, qn, tau, tok, row_number() OVER (PARTITION BY request_id ORDER BY coalesce(f, 0), tok) - 1 AS pos "
+    "FROM (SELECT request_id, qn, tau, unnest(qt) AS tok FROM rq2) LEFT JOIN freq USING (tok)), "
+    "qpre AS (SELECT request_id, tok AS sig, tau FROM qpos WHERE pos < qn - ceil(tau::DECIMAL(12,9) * qn) + 1)"
+)
+
+CANDIDATE_RECORDS_SQL = (
+    f"WITH {CURRENT}, {_recs(True)}, {REQUESTS}, {_RAREST} "
+    "SELECT DISTINCT request_id, rec_id FROM qpre JOIN rpre USING (sig) WHERE tau >= 0.6"
+)
+
+LOOKUP_POSTINGS_SQL = (
+    f"WITH {CURRENT}, {_recs(True)}, {REQUESTS}, {_RAREST} "
+    "SELECT DISTINCT request_id, sig, rec_id FROM qpre JOIN rpre USING (sig)"
+)
+
+REQUEST_FILTER_REPORT_SQL = (
+    f"WITH {CURRENT}, recw AS (SELECT rec_id, {words('title')} AS w FROM cur WHERE kind <> 'www'), "
+    "recs AS (SELECT rec_id, w, list_distinct(w) AS t, len(list_distinct(w)) AS n FROM recw WHERE len(w) > 0), "
+    f"{REQUESTS}, {_SCORED}, "
+    "base AS (SELECT request_id FROM req WHERE tau >= 0.6 AND tau <= 1), "
+    "tc AS (SELECT request_id, count(DISTINCT rec_id) AS c FROM (SELECT request_id, unnest(qt) AS tok FROM rq2) "
+    "JOIN (SELECT rec_id, unnest(t) AS tok FROM recs) USING (tok) GROUP BY request_id), "
+    "rp AS (SELECT rec_id, unnest(list_sort(t)[1:(n - ceil(0.6::DECIMAL(12,9) * n) + 1)::INT]) AS sig FROM recs), "
+    "qp AS (SELECT request_id, unnest(list_sort(qt)[1:(qn - ceil(tau::DECIMAL(12,9) * qn) + 1)::INT]) AS sig FROM rq2), "
+    "pc AS (SELECT request_id, count(DISTINCT rec_id) AS c FROM qp JOIN rp USING (sig) GROUP BY request_id), "
+    f"rseg AS (SELECT rec_id, unnest({segments('w', 'len(w)', 0.6)}) AS sig FROM recs), "
+    f"qseg AS (SELECT request_id, unnest({segments('qw', 'len(qw)', 0.6)}) AS sig FROM rq2), "
+    "sc AS (SELECT request_id, count(DISTINCT rec_id) AS c FROM qseg JOIN rseg USING (sig) "
+    f"WHERE NOT list_contains({STOP_WORD_LIST}, sig) GROUP BY request_id), "
+    "mc AS (SELECT request_id, count(*) AS c FROM scored WHERE similarity >= tau GROUP BY request_id) "
+    "SELECT b.request_id, coalesce(tc.c, 0) AS token_cands, coalesce(pc.c, 0) AS prefix_cands, "
+    "coalesce(sc.c, 0) AS segment_cands, coalesce(mc.c, 0) AS matches FROM base b "
+    "LEFT JOIN tc USING (request_id) LEFT JOIN pc USING (request_id) LEFT JOIN sc USING (request_id) "
+    "LEFT JOIN mc USING (request_id)"
+)
+
+# Route: scan, token and prefix return the exact matches; segment only those
+# that also share a segment; prefix and segment need τ ≥ 0.6.
+ROUTE_SEARCH_REQUESTS_SQL = (
+    f"WITH {CURRENT}, recw AS (SELECT rec_id, {words('title')} AS w FROM cur WHERE kind <> 'www'), "
+    "recs AS (SELECT rec_id, w, list_distinct(w) AS t, len(list_distinct(w)) AS n FROM recw WHERE len(w) > 0), "
+    f"{REQUESTS}, {_SCORED}, "
+    "meth AS (SELECT request_id, CASE WHEN method = 'traditional' THEN 'token' ELSE method END AS method FROM rq2), "
+    f"rseg AS (SELECT DISTINCT rec_id, unnest({segments('w', 'len(w)', 0.6)}) AS sig FROM recs), "
+    f"qseg AS (SELECT DISTINCT request_id, unnest({segments('qw', 'len(qw)', 0.6)}) AS sig FROM rq2), "
+    "shared AS (SELECT DISTINCT request_id, rec_id FROM qseg JOIN rseg USING (sig) "
+    f"WHERE NOT list_contains({STOP_WORD_LIST}, sig)), "
+    "ok AS (SELECT s.request_id, m.method, s.rec_id, s.similarity FROM scored s JOIN meth m USING (request_id) "
+    "WHERE s.similarity >= s.tau AND (m.method IN ('scan', 'token') OR (m.method = 'prefix' AND s.tau >= 0.6) "
+    "OR (m.method = 'segment' AND s.tau >= 0.6 AND (s.request_id, s.rec_id) IN (SELECT (request_id, rec_id) FROM shared)))) "
+    "SELECT request_id, method, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, rec_id) AS match_no, "
+    "rec_id, similarity FROM ok"
+)
