@@ -45,9 +45,9 @@ def incremental_index_update(spark: SparkSession, folder: str, cutoff=None,
     index = PrefixPostings(spark, f"{path}/postings")
     early = deliveries.where(F.col("delivered_at") < F.lit(cutoff))
     late = deliveries.where(~(F.col("delivered_at") < F.lit(cutoff)))
-    index.apply(records.merge(early))
-    index.apply(records.merge(late))
-    index.apply(records.merge(late))
+    records.merge(early, before_commit=index.apply)
+    records.merge(late, before_commit=index.apply)
+    records.merge(late, before_commit=index.apply)
     return index.postings()
 
 
