@@ -71,10 +71,32 @@ class Index:
         }
 
 
+def derive_postings(recs: DataFrame, method: str, tau: float, order: str, variant: str,
+                    stop_words: tuple[str, ...], freqs: DataFrame | None) -> DataFrame:
+    """Postings ``(sig, rec_id, n, pos)`` of tokenized records."""
+    nonempty = recs.where(F.col("n") > 0)
+    if method == "token":
+        return sg.rarest_token_postings(nonempty, freqs) if order == "rarest" else sg.token_postings(nonempty)
+    if method == "prefix":
+        if variant == "short":
+            return sg.short_prefix_postings(recs.where(F.col("n_words") > 0), tau)
+        if order == "rarest":
+            return sg.rarest_prefix_postings(nonempty, freqs, tau)
+        return sg.lexicographic_prefix_postings(nonempty, tau)
+    postings = sg.segment_postings(recs, tau, drop_stop_words=False)
+    return postings.where(~F.col("sig").isin(*stop_words)) if stop_words else postings
+
+
+def _needs_frequencies(method: str, order: str, variant: str) -> bool:
+    return order == "rarest" and not (method == "prefix" and variant == "short")
+
+
 def build_index(corpus: DataFrame, method: str, tau: float = 0.6, *, order: str = "lexicographic",
                 variant: str = "full", tokenizer: str = "whitespace", buckets: int = 64,
                 stop_words: tuple[str, ...] = STOP_WORDS) -> Index:
-    """Build an index over ``corpus(rec_id, text)`` without saving it.
+    """Build an index over ``corpus(rec_id, text)`` without saving it. A
+    corpus that already carries the columns of
+    :func:`~jacquard.operators.records.tokenize_records` is used as is.
 
     ``token`` indexes every distinct token (τ is recorded only); ``prefix``
     the prefix-filter signatures at τ in ``order`` (``variant="short"`` is
@@ -86,26 +108,15 @@ def build_index(corpus: DataFrame, method: str, tau: float = 0.6, *, order: str
         raise ValueError(f"unknown token order {order!r}")
     if variant not in VARIANTS:
         raise ValueError(f"unknown prefix variant {variant!r}")
-    recs = tokenize_records(corpus.select("rec_id", "text"), tokenizer=tokenizer)
-    nonempty = recs.where(F.col("n") > 0)
-    freqs = None
-    if method == "token":
-        if order == "rarest":
-            freqs = sg.token_frequencies(nonempty)
-            postings = sg.rarest_token_postings(nonempty, freqs)
-        else:
-            postings = sg.token_postings(nonempty)
-    elif method == "prefix":
-        if variant == "short":
-            postings = sg.short_prefix_postings(recs.where(F.col("n_words") > 0), tau)
-        elif order == "rarest":
-            freqs = sg.token_frequencies(nonempty)
-            postings = sg.rarest_prefix_postings(nonempty, freqs, tau)
-        else:
-            postings = sg.lexicographic_prefix_postings(nonempty, tau)
+    tokenized = {"rec_id", "text", "words", "tokens", "n", "n_words"}
+    if tokenized <= set(corpus.columns) and tokenizer == "whitespace":
+        recs = corpus.select("rec_id", "text", "words", "tokens", "n", "n_words")
     else:
-        postings = sg.segment_postings(recs, tau, drop_stop_words=False)
-        postings = postings.where(~F.col("sig").isin(*stop_words)) if stop_words else postings
+        recs = tokenize_records(corpus.select("rec_id", "text"), tokenizer=tokenizer)
+    freqs = None
+    if _needs_frequencies(method, order, variant):
+        freqs = sg.token_frequencies(recs.where(F.col("n") > 0))
+    postings = derive_postings(recs, method, tau, order, variant, tuple(stop_words), freqs)
     return Index(method=method, tau=tau, postings=postings, records=recs, order=order,
                  variant=variant, tokenizer=tokenizer, frequencies=freqs, buckets=buckets,
                  stop_words=tuple(stop_words))
@@ -130,7 +141,18 @@ def write_index(index: Index, path: str, buckets: int | None = None,
     if buckets < 1:
         raise ValueError("buckets must be positive")
     parts = write_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    postings = index.postings.withColumn("bucket", bucket_of("sig", buckets))
+    # Store the tokenized records first and derive everything else from the
+    # stored copy, so the corpus is tokenized once however many passes the
+    # postings take (range sampling, then the write).
+    index.records.write.mode("overwrite").parquet(f"{path}/records")
+    recs = spark.read.parquet(f"{path}/records")
+    freqs = None
+    if _needs_frequencies(index.method, index.order, index.variant):
+        sg.token_frequencies(recs.where(F.col("n") > 0)).write.mode("overwrite").parquet(f"{path}/frequencies")
+        freqs = spark.read.parquet(f"{path}/frequencies")
+    derived = derive_postings(recs, index.method, index.tau, index.order, index.variant,
+                              tuple(index.stop_words), freqs)
+    postings = derived.withColumn("bucket", bucket_of("sig", buckets))
     (
         postings.repartitionByRange(parts, "bucket", "sig", "rec_id")
         .sortWithinPartitions("bucket", "sig", "rec_id")
@@ -138,9 +160,6 @@ def write_index(index: Index, path: str, buckets: int | None = None,
         .partitionBy("bucket")
         .parquet(f"{path}/postings")
     )
-    index.records.write.mode("overwrite").parquet(f"{path}/records")
-    if index.frequencies is not None:
-        index.frequencies.write.mode("overwrite").parquet(f"{path}/frequencies")
     settings = replace(index, buckets=buckets).settings()
     spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "settings string") \
         .coalesce(1).write.mode("overwrite").text(f"{path}/settings")

@@ -75,10 +75,16 @@ def group_identical(recs: DataFrame, key: str = "set") -> tuple[DataFrame, DataF
 
 
 def representative_postings(postings: DataFrame, groups: DataFrame,
-                            max_postings: int | None = None) -> DataFrame:
+                            max_postings: int | None = None,
+                            list_sizes: DataFrame | None = None) -> DataFrame:
     """Postings of representatives only, each weighted by its group size;
-    with a cap, signatures whose record count exceeds it are dropped."""
+    with a cap, signatures held by more records than the cap are dropped.
+    List sizes come from ``list_sizes(sig, freq)`` when the postings are a
+    trimmed view of longer lists, else from the postings themselves."""
     rep_post = postings.join(groups.withColumnRenamed("rep", "rec_id"), "rec_id")
+    if max_postings is not None and list_sizes is not None:
+        keep = list_sizes.where(F.col("freq") <= int(max_postings)).select("sig")
+        return rep_post.join(keep, "sig", "left_semi")
     if max_postings is not None:
         sizes = rep_post.groupBy("sig").agg(F.sum("mult").alias("len"))
         keep = sizes.where(F.col("len") <= int(max_postings)).select("sig")
@@ -133,15 +139,16 @@ def verify_pairs(pairs: DataFrame, recs: DataFrame, tau: float) -> DataFrame:
 
 def self_join_parts(recs: DataFrame, postings: DataFrame, tau: float | None, *,
                     max_postings: int | None = None, positional: bool = False,
-                    group_key: str = "set", verify: bool = True) -> JoinParts:
+                    group_key: str = "set", verify: bool = True,
+                    list_sizes: DataFrame | None = None) -> JoinParts:
     """Candidate generation and verification at representative level."""
     recs = recs.where(F.col("n") > 0)
     members, groups = group_identical(recs, group_key)
-    rep_post = representative_postings(postings, groups, max_postings)
+    rep_post = representative_postings(postings, groups, max_postings, list_sizes)
     joinable = rep_post.select(F.col("rec_id").alias("rep")).distinct()
-    # The positional bound needs the first shared token in the global order,
-    # which a cap may have removed.
-    use_position = positional and verify and max_postings is None
+    # The positional bound needs the first shared token in the global order.
+    # A cap on rarest-first lists (``list_sizes``) keeps it; other caps may not.
+    use_position = positional and verify and (max_postings is None or list_sizes is not None)
     cands = candidate_pairs(rep_post, tau if verify else None, use_position)
     if verify:
         verified = verify_pairs(cands, recs, tau)
@@ -201,6 +208,14 @@ def index_self_join_parts(index, tau: float, max_postings: int | None = None) ->
                                    max_postings=max_postings, positional=True)
         return self_join_parts(recs, postings, tau, max_postings=max_postings)
     if index.method == "token":
+        if index.order == "rarest":
+            # Every pair at or above τ shares its first common token (in
+            # rarest-first order) inside both prefixes, and under a cap that
+            # token is also the pair's rarest shared one, so reading only
+            # the prefix ranks of each list is exact; the cap is checked
+            # against full list sizes.
+            return self_join_parts(recs, trim_prefix(postings, tau), tau, max_postings=max_postings,
+                                   positional=True, list_sizes=index.frequencies.withColumnRenamed("token", "sig"))
         return self_join_parts(recs, postings, tau, max_postings=max_postings, positional=True)
     return self_join_parts(recs, postings, tau, max_postings=max_postings, group_key="list")
 

@@ -103,22 +103,56 @@ def overlap_matches(queries: DataFrame, postings: DataFrame) -> DataFrame:
     return scored.where(F.col("similarity") >= F.col("tau")).select("request_id", "rec_id", "similarity")
 
 
+def rarest_query_prefix(q: DataFrame, freqs: DataFrame) -> DataFrame:
+    """(request_id, sig): the query's n − ceil(τ·n) + 1 rarest tokens
+    (frequency in ``freqs(token, freq)``, missing = 0, then code point).
+    A record can reach τ only if it holds one of them, whatever the order."""
+    ex = q.select("request_id", "q_n", "tau", F.explode("q_tokens").alias("sig"))
+    ranked = ex.join(freqs.withColumnRenamed("token", "sig"), "sig", "left").withColumn(
+        "freq", F.coalesce("freq", F.lit(0)))
+    w = Window.partitionBy("request_id").orderBy("freq", "sig")
+    ranked = ranked.withColumn("pos", F.row_number().over(w) - 1)
+    return ranked.where(F.col("pos") < prefix_length("q_n", "tau")).select("request_id", "sig")
+
+
 def scan_select(recs: DataFrame, reqs: DataFrame) -> DataFrame:
     """Ground truth over the whole corpus, with no stored index.
-    ``recs``: (rec_id, tokens, n); ``reqs`` from :func:`prepare_requests`."""
-    postings = recs.where(F.col("n") > 0).select("rec_id", "n", F.explode("tokens").alias("sig"))
-    return overlap_matches(valid_queries(reqs), postings)
+
+    Every record's tokens are read and matched against each query's rarest
+    tokens (a record at or above τ must hold one of the query's
+    n − ceil(τ·n) + 1 rarest tokens); candidates within the length bounds
+    are then scored on their full token sets. ``recs``: (rec_id, tokens, n);
+    ``reqs`` from :func:`prepare_requests`."""
+    recs = recs.where(F.col("n") > 0)
+    q = valid_queries(reqs)
+    freqs = sg.token_frequencies(recs)
+    qp = rarest_query_prefix(q, freqs).join(_length_bounds(q.select("request_id", "tau", "q_n")), "request_id")
+    qp = _banded_probe(qp)
+    r = recs.select("rec_id", "n", F.explode("tokens").alias("sig")).withColumn("band", band_of("n", SELECT_BAND_TAU))
+    cands = qp.join(r, ["sig", "band"]).where(F.col("n").between(F.col("lo"), F.col("hi"))) \
+        .select("request_id", "rec_id").distinct()
+    return verify_matches(cands, recs, q)
 
 
 def token_select(index, reqs: DataFrame, prune: bool = True) -> DataFrame:
-    """Selection through a stored token index: only the buckets of the
-    queries' tokens are read."""
+    """Selection through a stored token index. With token frequencies stored
+    (rarest-first index), only the lists of each query's rarest
+    n − ceil(τ·n) + 1 tokens are read, from their buckets only, and the
+    candidates verified; otherwise shared tokens are counted over all the
+    query's lists."""
     from jacquard.operators.index import lookup_postings
 
     q = valid_queries(reqs)
-    sigs = q.select(F.explode("q_tokens").alias("sig")).distinct()
-    postings = lookup_postings(index, sigs, prune=prune).select("sig", "rec_id", "n")
-    return overlap_matches(q, postings)
+    if index.frequencies is None:
+        sigs = q.select(F.explode("q_tokens").alias("sig")).distinct()
+        postings = lookup_postings(index, sigs, prune=prune).select("sig", "rec_id", "n")
+        return overlap_matches(q, postings)
+    qp = rarest_query_prefix(q, index.frequencies)
+    looked = lookup_postings(index, qp, prune=prune)
+    looked = looked.join(_length_bounds(q.select("request_id", "tau", "q_n")), "request_id") \
+        .where(F.col("n").between(F.col("lo"), F.col("hi")))
+    cands = looked.select("request_id", "rec_id").distinct()
+    return verify_matches(cands, index.records, q)
 
 
 def query_prefixes(q: DataFrame, index) -> DataFrame:

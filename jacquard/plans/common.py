@@ -38,3 +38,12 @@ def persist(df: DataFrame, path: str) -> DataFrame:
 
 def nonempty(recs: DataFrame) -> DataFrame:
     return recs.where(F.col("n") > 0)
+
+
+def stored_tokenized(spark: SparkSession, folder: str, exclude_home_pages: bool = False) -> DataFrame:
+    """The tokenized current corpus, written once under the shared checkpoint
+    folder and read back, so a job that scans it several times (grouping,
+    signatures, verification) tokenizes each title once and a lost executor
+    recomputes from the stored table instead of the raw deliveries."""
+    recs = load_tokenized(spark, folder, exclude_home_pages).drop("kind")
+    return persist(recs, new_work_dir(spark, "corpus"))

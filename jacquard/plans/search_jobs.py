@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from jacquard.operators import search as se
 from jacquard.operators.index import build_index, write_index
 from jacquard.operators.ranking import number_within_groups, top_k
-from jacquard.plans.common import load_corpus, output_dir
+from jacquard.plans.common import output_dir, stored_tokenized
 from jacquard.sources.tables import read_table
 
 INDEX_TAU = 0.6
 
 
 def _titles(spark, folder):
-    return load_corpus(spark, folder, exclude_home_pages=True).select("rec_id", "text")
+    return stored_tokenized(spark, folder, exclude_home_pages=True)
 
 
 def load_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,9 +36,7 @@ def stored_index(spark: SparkSession, folder: str, method: str, tau: float = IND
 
 
 def _tokenized(spark, folder):
-    from jacquard.operators.records import tokenize_records
-
-    return tokenize_records(_titles(spark, folder))
+    return _titles(spark, folder)
 
 
 def scan_select(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +48,7 @@ def scan_select(spark: SparkSession, folder: str) -> DataFrame:
 def token_select(spark: SparkSession, folder: str) -> DataFrame:
     """Selection through a stored token index, reading only the buckets of
     the requests' tokens. Equal to the scan."""
-    return se.token_select(stored_index(spark, folder, "token"), load_requests(spark, folder))
+    return se.token_select(stored_index(spark, folder, "token", order="rarest"), load_requests(spark, folder))
 
 
 def prefix_select(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,9 +136,9 @@ def route_search_requests(spark: SparkSession, folder: str, out: str | None = No
         .write.mode("overwrite").parquet(f"{path}/quarantine")
     ok = reqs.where(F.col("reason").isNull())
     recs = _tokenized(spark, folder)
-    token_idx = stored_index(spark, folder, "token")
-    prefix_idx = stored_index(spark, folder, "prefix", order="rarest")
-    segment_idx = stored_index(spark, folder, "segment")
+    token_idx = write_index(build_index(recs, "token", INDEX_TAU, order="rarest"), output_dir(spark, "token-index"))
+    prefix_idx = write_index(build_index(recs, "prefix", INDEX_TAU, order="rarest"), output_dir(spark, "prefix-index"))
+    segment_idx = write_index(build_index(recs, "segment", INDEX_TAU), output_dir(spark, "segment-index"))
     parts = [
         se.scan_select(recs, ok.where(F.col("method") == "scan")).withColumn("method", F.lit("scan")),
         se.token_select(token_idx, ok.where(F.col("method") == "token")).withColumn("method", F.lit("token")),
@@ -166,9 +164,9 @@ def request_filter_report(spark: SparkSession, folder: str) -> DataFrame:
     q = reqs.where(F.col("tau_ok") & (F.col("tau") >= INDEX_TAU))
     qv = se.valid_queries(q)
     recs = _tokenized(spark, folder)
-    token_idx = build_index(_titles(spark, folder), "token", INDEX_TAU)
-    prefix_idx = build_index(_titles(spark, folder), "prefix", INDEX_TAU)
-    segment_idx = build_index(_titles(spark, folder), "segment", INDEX_TAU)
+    token_idx = build_index(recs, "token", INDEX_TAU)
+    prefix_idx = build_index(recs, "prefix", INDEX_TAU)
+    segment_idx = build_index(recs, "segment", INDEX_TAU)
 
     qt = qv.select("request_id", F.explode("q_tokens").alias("sig"))
     token_c = qt.join(token_idx.postings.select("sig", "rec_id"), "sig").select("request_id", "rec_id").distinct()
