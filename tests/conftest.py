@@ -25,9 +25,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
+    configured = session.conf.get("spark.checkpoint.dir", None)
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+        session.sparkContext.setCheckpointDir(configured or ckpt)
     yield session
     session.stop()
