@@ -217,9 +217,58 @@ def index_self_join_parts(index, tau: float, max_postings: int | None = None) ->
             return self_join_parts(recs, trim_prefix(postings, tau), tau, max_postings=max_postings,
                                    positional=True, list_sizes=index.frequencies.withColumnRenamed("token", "sig"))
         return self_join_parts(recs, postings, tau, max_postings=max_postings, positional=True)
+    if max_postings is None:
+        return segment_self_join_parts(index, tau)
+    # Capped lists hold at most max_postings records, so pairing them is bounded.
     return self_join_parts(recs, postings, tau, max_postings=max_postings, group_key="list")
 
 
+def segment_self_join_parts(index, tau: float, prefix=None) -> JoinParts:
+    """Segment self-join (pairs sharing a segment of ``index`` and scoring
+    at least τ) with candidates from prefix filtering.
+
+    A common segment such as ``learning`` is held by a large share of all
+    titles, so pairing every list that holds it is quadratic in the hottest
+    lists. Every pair at or above τ shares a token inside both rarest-first
+    prefixes at τ, so those (short) lists give a complete candidate set, and
+    the segment condition is checked while verifying, from each record's
+    segment array. The result equals pairing segment lists. ``prefix`` is a
+    rarest-first prefix index over the same records built at τ or lower;
+    without one it is derived from the segment index's records."""
+    from jacquard.operators.index import build_index
+    from jacquard.operators.signatures import segments
+
+    recs = index.records.where(F.col("n") > 0)
+    # Records with the same word list have the same segments.
+    members, groups = group_identical(recs, "list")
+    if prefix is None:
+        prefix = build_index(recs, "prefix", tau, order="rarest")
+    if prefix.method != "prefix" or prefix.variant != "full" or prefix.order != "rarest":
+        raise ValueError("segment candidates need a full rarest-first prefix index")
+    if tau < prefix.tau:
+        raise ValueError(f"prefix index built at τ {prefix.tau} cannot answer τ {tau}")
+    pre = trim_prefix(prefix.postings.select("sig", "rec_id", "n", "pos"), tau)
+    rep_post = representative_postings(pre, groups)
+    reps = groups.select(F.col("rep").alias("rec_id"))
+    joinable = index.postings.select("rec_id").join(reps, "rec_id", "left_semi").distinct() \
+        .select(F.col("rec_id").alias("rep"))
+    cands = candidate_pairs(rep_post, tau, positional=True)
+
+    segs = segments(F.col("words"), F.col("n_words"), index.tau)
+    if index.stop_words:
+        stop = list(index.stop_words)
+        segs = F.filter(segs, lambda s: ~s.isin(*stop))
+    side = recs.select("rec_id", "tokens", segs.alias("segs"))
+    ta = side.select(F.col("rec_id").alias("a"), F.col("tokens").alias("t_a"), F.col("segs").alias("s_a"))
+    tb = side.select(F.col("rec_id").alias("b"), F.col("tokens").alias("t_b"), F.col("segs").alias("s_b"))
+    scored = cands.join(ta, "a").join(tb, "b").withColumn(
+        "similarity", jaccard(set_overlap("t_a", "t_b"), "n_a", "n_b")
+    )
+    kept = scored.where((F.col("similarity") >= F.lit(float(tau))) & F.arrays_overlap("s_a", "s_b"))
+    rep_pairs = kept.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "similarity")
+    return JoinParts(members=members, groups=groups, joinable=joinable, rep_pairs=rep_pairs)
+
+
 def index_self_join(index, tau: float, max_postings: int | None = None) -> DataFrame:
     return expand_pairs(index_self_join_parts(index, tau, max_postings))
 
