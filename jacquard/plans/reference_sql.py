@@ -187,6 +187,42 @@ SEGMENT_SELECT_SQL = (
     "SELECT request_id, rec_id, similarity FROM scored JOIN shared USING (request_id, rec_id) WHERE similarity >= tau"
 )
 
+# Titles with their word lists (repeats kept) for the segment statements.
+_SEG_RECS = (
+    f"recw AS (SELECT rec_id, {words('title')} AS w FROM cur WHERE kind <> 'www'), "
+    "recs AS (SELECT rec_id, w, list_distinct(w) AS t, len(list_distinct(w)) AS n FROM recw WHERE len(w) > 0), "
+    "post AS (SELECT rec_id, n, unnest(t) AS tok FROM recs), "
+    "ov AS (SELECT a.rec_id AS id_a, b.rec_id AS id_b, a.n AS na, b.n AS nb, count(*) AS o "
+    "FROM post a JOIN post b ON a.tok = b.tok AND a.rec_id < b.rec_id GROUP BY ALL), "
+    "pairs AS (SELECT id_a, id_b, o / (na + nb - o) AS similarity FROM ov)"
+)
+
+SEGMENT_SELF_JOIN_SQL = (
+    f"WITH {CURRENT}, {_SEG_RECS}, "
+    f"rseg AS (SELECT DISTINCT rec_id, unnest({segments('w', 'len(w)', 0.6)}) AS sig FROM recs), "
+    f"seg AS (SELECT * FROM rseg WHERE NOT list_contains({STOP_WORD_LIST}, sig)) "
+    "SELECT DISTINCT p.id_a, p.id_b, p.similarity FROM pairs p "
+    "JOIN seg x ON x.rec_id = p.id_a JOIN seg y ON y.rec_id = p.id_b AND y.sig = x.sig "
+    "WHERE p.similarity >= 0.6::DOUBLE"
+)
+
+SEGMENT_JOIN_RECALL_SQL = (
+    f"WITH {CURRENT}, {_SEG_RECS}, "
+    "grid AS (SELECT unnest([0.6, 0.7, 0.8, 0.9])::DOUBLE AS tau), "
+    "ex AS (SELECT g.tau, p.id_a, p.id_b FROM pairs p JOIN grid g ON p.similarity >= g.tau), "
+    f"rseg AS (SELECT DISTINCT g.tau, rec_id, unnest({segments('w', 'len(w)', 'g.tau')}) AS sig "
+    "FROM recs CROSS JOIN grid g), "
+    f"seg AS (SELECT * FROM rseg WHERE NOT list_contains({STOP_WORD_LIST}, sig)), "
+    "sp AS (SELECT DISTINCT e.tau, e.id_a, e.id_b FROM ex e "
+    "JOIN seg x ON x.tau = e.tau AND x.rec_id = e.id_a "
+    "JOIN seg y ON y.tau = e.tau AND y.rec_id = e.id_b AND y.sig = x.sig), "
+    "ce AS (SELECT tau, count(*) AS c FROM ex GROUP BY tau), "
+    "cs AS (SELECT tau, count(*) AS c FROM sp GROUP BY tau) "
+    "SELECT g.tau, coalesce(ce.c, 0)::BIGINT AS exact_pairs, coalesce(cs.c, 0)::BIGINT AS segment_pairs, "
+    "CASE WHEN coalesce(ce.c, 0) > 0 THEN coalesce(cs.c, 0) / ce.c END AS recall "
+    "FROM grid g LEFT JOIN ce USING (tau) LEFT JOIN cs USING (tau)"
+)
+
 NUMBER_MATCHES_SQL = (
     f"WITH {CURRENT}, {_recs(True)}, {REQUESTS}, {_SCORED} "
     "SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY similarity DESC, rec_id) AS match_no, "
