@@ -200,3 +200,28 @@ def test_text_index_round_trip(spark):
     assert bad.count() == 0
     assert sorted((r["method"], r["sig"], r["record"]) for r in pieces.collect()) == [
         ("token", "fast", "Fast Joins"), ("token", "joins", "Fast Joins"), ("token", "joins", "Joins")]
+
+
+def test_minhash_bands_are_stable_and_exact_on_copies():
+    import numpy as np
+    from jacquard.operators.minhash import band_values, choose_bands
+
+    bands, rows = choose_bands(0.8)
+    assert bands * rows <= 128 and rows > 1
+    got = band_values([np.array([5, 9, 2]), np.array([], dtype=np.int64), np.array([2, 5, 9])], bands, rows)
+    assert len(got[0]) == bands and len(got[1]) == 0 and list(got[0]) == list(got[2])
+
+
+def test_minhash_join_returns_only_exact_pairs(spark):
+    from jacquard.operators.minhash import band_postings, choose_bands
+
+    rows = [(1, "fast set similarity joins on spark"), (2, "Fast Set Similarity, Joins on Spark!"),
+            (3, "fast set similarity joins in spark"), (4, "joins"), (5, ""), (6, None),
+            (7, "a completely different title about graphs"), (8, "fast set similarity joins on spark")]
+    recs = tokenize_records(corpus(spark, rows)).where(F.col("n") > 0)
+    bands, r = choose_bands(0.8)
+    got = jn.similarity_self_join(recs, band_postings(recs, "rec_id", bands, r), 0.8)
+    exact = jn.index_self_join(build_index(corpus(spark, rows), "prefix", 0.8, order="rarest"), 0.8)
+    got_rows = sorted((x[0], x[1], round(x[2], 9)) for x in got.collect())
+    assert got_rows == sorted((x[0], x[1], round(x[2], 9)) for x in exact.collect())
+    assert (1, 2, 1.0) in got_rows and (1, 8, 1.0) in got_rows
