@@ -240,21 +240,53 @@ def reject_low_tau(reqs: DataFrame, index_tau: float) -> DataFrame:
     )
 
 
+def _list_prefix_length(n, tau) -> F.Column:
+    """Record occurrences that must hold a query token for a repeat-counting
+    score ≥ τ: I ≥ τ(n_r + n_q)/(1 + τ) ≥ τ(n_r + 1)/(1 + τ) =: α, so at most
+    n_r − α occurrences miss the query and any n_r − α + 1 of them hold a hit.
+    α is rounded down by 1e-9 before the ceiling, keeping the bound safe
+    under floating point."""
+    t = F.lit(tau) if isinstance(tau, float) else F.col(tau) if isinstance(tau, str) else tau
+    nc = F.col(n) if isinstance(n, str) else n
+    alpha = F.ceil(t * (nc + 1) / (t + 1) - F.lit(1e-9))
+    return nc - alpha + 1
+
+
 def list_measure_select(recs: DataFrame, reqs: DataFrame) -> DataFrame:
     """Scan selection with the older repeat-counting score.
 
     I counts the record's tokens, repeats included, that occur anywhere in
     the query; score = I / (n_record + n_query - I) over list lengths. It can
-    exceed 1. Only records sharing a token can score above 0, so the scan
-    joins record words with query tokens on the token."""
+    exceed 1, and one repeated shared word can carry a long record, so the
+    query side admits no prefix bound. The record side does: with its word
+    occurrences in rarest-first order, one of the first
+    n_r − ⌈τ(n_r + 1)/(1 + τ)⌉ + 1 must occur in the query, and I ≤ n_r
+    gives n_r ≥ τ·n_q. Only those occurrences join query tokens; candidates
+    are then scored on the full lists, which is exact."""
     q = valid_queries(reqs).select(
-        "request_id", "tau", F.size("q_words").alias("nq"), F.explode("q_tokens").alias("sig")
+        "request_id", "tau", "q_tokens", F.size("q_words").alias("nq")
+    )
+    tau_min = q.agg(F.min("tau")).first()[0]
+    if tau_min is None:
+        return recs.sparkSession.createDataFrame([], "request_id bigint, rec_id bigint, score double")
+    r = recs.where(F.col("n_words") > 0)
+    freqs = sg.token_frequencies(r)
+    occ = r.select("rec_id", "n_words", F.posexplode("words").alias("i", "sig"))
+    ranked = occ.join(freqs.withColumnRenamed("token", "sig"), "sig", "left").withColumn(
+        "pos", F.row_number().over(Window.partitionBy("rec_id").orderBy(
+            F.coalesce("freq", F.lit(0)), "sig", "i")) - 1
+    )
+    prefix = ranked.where(F.col("pos") < _list_prefix_length("n_words", float(tau_min))) \
+        .select("sig", "rec_id", "n_words", "pos")
+    probe = q.select("request_id", "tau", "nq", F.explode("q_tokens").alias("sig"))
+    hits = probe.join(prefix, "sig").where(
+        (F.col("pos") < _list_prefix_length("n_words", "tau"))
+        & (F.col("n_words") >= F.col("tau") * F.col("nq") - F.lit(1e-9))
     )
-    r = recs.where(F.col("n_words") > 0).select("rec_id", "n_words", F.explode("words").alias("sig"))
-    counted = q.join(r, "sig").groupBy("request_id", "rec_id", "tau", "nq", "n_words").agg(
-        F.count(F.lit(1)).alias("hits")
+    cands = hits.select("request_id", "rec_id").distinct()
+    scored = cands.join(q, "request_id").join(r.select("rec_id", "words", "n_words"), "rec_id").withColumn(
+        "score", jaccard(list_overlap("words", "q_tokens"), "n_words", "nq")
     )
-    scored = counted.withColumn("score", jaccard("hits", "n_words", "nq"))
     return scored.where(F.col("score") >= F.col("tau")).select("request_id", "rec_id", "score")
 
 

@@ -225,3 +225,18 @@ def test_minhash_join_returns_only_exact_pairs(spark):
     got_rows = sorted((x[0], x[1], round(x[2], 9)) for x in got.collect())
     assert got_rows == sorted((x[0], x[1], round(x[2], 9)) for x in exact.collect())
     assert (1, 2, 1.0) in got_rows and (1, 8, 1.0) in got_rows
+
+
+def test_list_measure_select_counts_repeats(spark):
+    recs = tokenize_records(corpus(spark, [
+        (1, "x x x"), (2, "x y z w"), (3, "the the the the x"), (4, "y"), (5, ""), (6, "x")]))
+    reqs = se.prepare_requests(spark.createDataFrame(
+        [(10, "x", 0.8), (11, "x the", 0.9), (12, "y z", None), (12, "y z", None), (13, "", 0.5)],
+        "request_id long, query string, tau double"))
+    got = sorted((r[0], r[1], round(r[2], 9)) for r in se.list_measure_select(recs, reqs).collect())
+    # Brute force over every (request, record) pair with the same score.
+    brute = reqs.where("tau_ok").crossJoin(recs.where(F.col("n_words") > 0)).select(
+        "request_id", "rec_id", se.list_score(F.col("words"), F.col("q_words")).alias("score"), "tau")
+    want = sorted((r[0], r[1], round(r[2], 9)) for r in brute.where("score >= tau").collect())
+    assert got == want
+    assert (10, 1, 3.0) in got and (11, 3, 5 / 2) in got and (10, 6, 1.0) in got
