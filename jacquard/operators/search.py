@@ -125,13 +125,19 @@ def scan_select(recs: DataFrame, reqs: DataFrame) -> DataFrame:
     ``reqs`` from :func:`prepare_requests`."""
     recs = recs.where(F.col("n") > 0)
     q = valid_queries(reqs)
+    return verify_matches(scan_candidates(recs, q), recs, q)
+
+
+def scan_candidates(recs: DataFrame, q: DataFrame) -> DataFrame:
+    """Distinct (request_id, rec_id) where the record holds one of the
+    query's rarest-first prefix tokens and its length is within the bounds:
+    a superset of every record at or above the request's τ."""
     freqs = sg.token_frequencies(recs)
     qp = rarest_query_prefix(q, freqs).join(_length_bounds(q.select("request_id", "tau", "q_n")), "request_id")
     qp = _banded_probe(qp)
     r = recs.select("rec_id", "n", F.explode("tokens").alias("sig")).withColumn("band", band_of("n", SELECT_BAND_TAU))
-    cands = qp.join(r, ["sig", "band"]).where(F.col("n").between(F.col("lo"), F.col("hi"))) \
+    return qp.join(r, ["sig", "band"]).where(F.col("n").between(F.col("lo"), F.col("hi"))) \
         .select("request_id", "rec_id").distinct()
-    return verify_matches(cands, recs, q)
 
 
 def token_select(index, reqs: DataFrame, prune: bool = True) -> DataFrame:
@@ -224,12 +230,37 @@ def segment_candidates(index, q: DataFrame, length_filter: bool = True, prune: b
     return looked.select("request_id", "rec_id").distinct()
 
 
-def segment_select(index, reqs: DataFrame, prune: bool = True) -> DataFrame:
+def segment_select(index, reqs: DataFrame) -> DataFrame:
     """Records sharing a segment with the query (segments at the index's τ)
     and scoring at least the request's τ. Approximate: reordered text can be
-    missed, but nothing wrong is returned."""
+    missed, but nothing wrong is returned.
+
+    A common segment such as ``learning`` is held by a large share of all
+    titles, so looking up every query segment would verify most of the
+    corpus for many requests. Every record at or above τ is among the scan
+    candidates (it holds one of the query's rarest-first prefix tokens), so
+    candidates come from there and the shared-segment condition is checked
+    while verifying, from the query's and the record's segment arrays. The
+    result equals looking up segment lists; the index supplies the records,
+    its τ and its stop words."""
     q = valid_queries(reqs).where(F.col("tau") >= F.lit(index.tau))
-    return verify_matches(segment_candidates(index, q, prune=prune), index.records, q)
+    recs = index.records.where(F.col("n") > 0)
+
+    def segs(words, n):
+        out = sg.segments(words, n, index.tau)
+        if index.stop_words:
+            stop = list(index.stop_words)
+            out = F.filter(out, lambda x: ~x.isin(*stop))
+        return out
+
+    r = recs.select("rec_id", "tokens", "n", segs(F.col("words"), F.col("n_words")).alias("r_segs"))
+    qq = q.select("request_id", "tau", "q_tokens", "q_n",
+                  segs(F.col("q_words"), F.size("q_words")).alias("q_segs"))
+    scored = scan_candidates(recs, q).join(r, "rec_id").join(qq, "request_id").withColumn(
+        "similarity", jaccard(set_overlap("tokens", "q_tokens"), "q_n", "n")
+    )
+    kept = scored.where((F.col("similarity") >= F.col("tau")) & F.arrays_overlap("r_segs", "q_segs"))
+    return kept.select("request_id", "rec_id", "similarity")
 
 
 def reject_low_tau(reqs: DataFrame, index_tau: float) -> DataFrame:

@@ -82,7 +82,7 @@ def test_misspelt_query_hits_boundary(spark):
     idx = build_index(corpus(spark, FOUR), "prefix", 0.6, order="rarest")
     assert sorted((r[0], r[1]) for r in se.prefix_select(idx, reqs, prune=False).collect()) == [(1, 2), (1, 3)]
     seg = build_index(corpus(spark, FOUR), "segment", 0.6)
-    assert sorted((r[0], r[1]) for r in se.segment_select(seg, reqs, prune=False).collect()) == [(1, 2), (1, 3)]
+    assert sorted((r[0], r[1]) for r in se.segment_select(seg, reqs).collect()) == [(1, 2), (1, 3)]
 
 
 def test_pair_sharing_one_token_is_verified(spark):
