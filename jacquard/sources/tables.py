@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs write intermediate and result tables under it, so it must be a
-    folder every executor can reach (HDFS, S3, a shared mount)."""
+    folder every executor can reach (HDFS, S3, a shared mount). Where it is
+    unset, a session on a single machine gets a temporary folder."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and re.match(r"local(\[|$)", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="jacquard-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
