@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jacquard.llm.wordhash import text_slices
 from jacquard.operators.ranking import top_k
@@ -156,7 +157,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     these names are replaced. Texts that are null or have no letters, and all
     texts where nothing was learnt, get ``und`` with score 0."""
     docs = docs.drop("lang_pred", "score", "ambiguous")
-    schema = docs.schema.add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    schema = StructType(list(docs.schema)).add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
     return docs.mapInArrow(_predictions(model, text_col), schema)
 
 
