@@ -10,14 +10,15 @@ window for the threshold has shrunk to that point. A document joins one region
 for each part of its set, and a second series of regions where its size lies
 within the window of the next size band.
 
-Regions are then joined with real documents as pivots. A region's first
-document is compared with all others. Members that are now in one component
-need no further comparison; where a region still holds several components, it
-is joined again with more of its members as pivots, and the triangle
-inequality over the distances to the first pivot drops pairs that cannot link.
-This ends when every pair is linked through others, compared or ruled out, so no
-link between components is missed, while a group of near copies costs one
-comparison a member and not all its pairs."""
+Regions are then joined with real documents as pivots: the document with the
+smallest id in a region is compared with all others, which settles most groups of
+near copies with one comparison a member. All documents that met a pivot form its
+cell. Where a cell still holds several components, its members are compared with
+each other, unless the triangle inequality over their distances to the pivot rules
+a pair out; members of the largest component need no comparison among themselves.
+Cells of any size are cut into blocks that are compared two at a time, and tasks
+return a link for each component reached, never all pairs. Every two documents that share a region share its
+pivot's cell, so no link between components is missed."""
 
 from __future__ import annotations
 
@@ -26,19 +27,19 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jacquard.llm.wordhash import mix, shingle_sets, text_slices
 from jacquard.operators.components import connected_components
-from jacquard.operators.ranking import top_k
 from jacquard.sources.tables import WorkDir, read_table
 
 #: A size band reaches up to this many times its smallest set.
 BAND_RATIO = 1.6
-#: Pivots a region gets when it is first joined again; eight times more each time after.
-MORE_PIVOTS = 8
+#: Most documents in a block of a cell.
+BLOCK = 600
 
 
 def _size_bands(largest: int) -> list[int]:
@@ -154,24 +155,46 @@ def _sets_of(width: int, wanted: dict[int, bytes]):
 MARKS = 1 << 23
 
 
-def _similarities(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """``(a, b, shared, total)`` for pairs ``(a, b)``: sizes of the
-    intersection and the union of their shingle sets. A filter of fixed size
-    (one megabyte) spares texts that no pair names."""
+def _sets(texts: DataFrame, wanted_docs: DataFrame, width: int) -> DataFrame:
+    """``(doc, shingles)`` for at least the documents in the column ``doc`` of
+    ``wanted_docs``. A filter of fixed size (one megabyte) spares most others."""
     def place(c):
         return F.pmod(F.xxhash64(c), F.lit(MARKS))
 
-    ends = pairs.select(place(F.col("a")).alias("p")).unionByName(pairs.select(place(F.col("b")).alias("p")))
-    marks = ends.groupBy(F.shiftright("p", 15).alias("bucket")).agg(
+    marks = wanted_docs.select(place(F.col("doc")).alias("p")).groupBy(F.shiftright("p", 15).alias("bucket")).agg(
         F.bitmap_construct_agg(F.col("p").bitwiseAND(32767)).alias("bits"))
     wanted = {int(r["bucket"]): bytes(r["bits"]) for r in marks.collect()}
-    sets = texts.withColumn("place", place(F.col("doc"))).mapInArrow(
+    return texts.withColumn("place", place(F.col("doc"))).mapInArrow(
         _sets_of(width, wanted), "doc long, shingles array<long>")
-    both = pairs.join(sets.withColumnsRenamed({"doc": "a", "shingles": "of_a"}), "a")
-    both = both.join(sets.withColumnsRenamed({"doc": "b", "shingles": "of_b"}), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes")).select(
-        "a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("total"))
+
+
+def _compare_cell(percent: int):
+    """Links between components within a block, or between two blocks, of a
+    cell: for each document one link to each component it reaches."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sizes = rows["shingles"].map(len).to_numpy()
+        _, token = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)
+        ends = np.cumsum(sizes)
+        starts, doc, part = ends - sizes, rows["doc"].to_numpy(), rows["part"].to_numpy()
+        distance, block = rows["distance"].to_numpy(), rows["block"].to_numpy()
+        _, own = np.unique(part, return_inverse=True)
+        apart, largest = block.min() != block.max(), np.bincount(own).argmax()
+        mark, links = np.zeros(token.max() + 1, np.int64), []
+        for i in np.flatnonzero(own != largest):
+            near = (own != own[i]) & (np.abs(distance - distance[i]) <= (100 - percent) / 100 + 1e-9)
+            if apart:
+                near &= block != block[i]
+            if not near.any():
+                continue
+            mine = token[starts[i]:ends[i]]
+            mark[mine] = 1
+            shared = np.add.reduceat(mark[token], starts)
+            mark[mine] = 0
+            linked = np.flatnonzero(near & (100 * shared >= percent * (sizes + sizes[i] - shared)))
+            links += [(i, j) for j in linked[np.unique(own[linked], return_index=True)[1]]]
+        a, b = np.array(links, int).reshape(-1, 2).T
+        return pd.DataFrame({"src": doc[a], "dst": doc[b]})
+    return run
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -193,7 +216,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Equal sets count as one document from here on.
     same = ["n", "sum_a", "sum_b"]
     distinct = sets.where("n > 0").groupBy(*same).agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"))
-    keyed = distinct.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key")
+    keyed = distinct.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key", "doc")
     stars = work.store("stars", keyed.mapInArrow(_stars, "key long, pivot long, doc long"))
     labels = _joined(work, texts, stars, width, percent)
     first = sets.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first"))
@@ -206,44 +229,28 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _joined(work: WorkDir, texts: DataFrame, stars: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, label)``: components of the links within all regions."""
-    def pair(x: str, y: str) -> list:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-    tried = work.store("tried-0", _similarities(texts, stars.select(*pair("pivot", "doc")).distinct(), width))
-    linked = F.col("shared") * 100 >= F.col("total") * percent
-    labels = connected_components(tried.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    # Pairs of two have been compared; larger regions may hold more to compare.
-    large = stars.groupBy("key").agg(F.count(F.lit(1)).alias("others"), F.first("pivot").alias("pivot")).where("others > 1")
-    members = stars.join(large.select("key"), "key").select("key", "doc", "pivot").unionByName(
-        large.select("key", F.col("pivot").alias("doc"), "pivot"))
-    far = tried.select("a", "b", (1 - F.col("shared") / F.col("total")).alias("distance"))
-    members = members.select("*", *pair("pivot", "doc")).join(far, ["a", "b"], "left").select(
-        "key", "doc", F.coalesce("distance", F.lit(0.0)).alias("distance"), (F.col("doc") == F.col("pivot")).alias("done"))
-    pivots, step = MORE_PIVOTS, 0
-    while True:
-        step += 1
-        named = members.join(labels.withColumnsRenamed({"node": "doc", "label": "part"}), "doc", "left")
-        named = named.withColumn("part", F.coalesce("part", "doc"))
-        mixed = named.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi"),
-                                         F.sum(F.when(~F.col("done"), 1)).alias("open")).where("lo < hi and open > 1")
-        named = work.store(f"mixed-{step}", named.join(mixed.select("key"), "key"))
-        if named.isEmpty():
-            return labels
-        chosen = top_k(named.where(~F.col("done")), ["key"], [F.xxhash64("key", "doc"), F.col("doc")], pivots, "no")
-        chosen = chosen.select("key", F.col("doc").alias("pivot"), F.col("part").alias("pivot_part"),
-                               F.col("distance").alias("pivot_distance"))
-        slack = (100 - percent) / 100 + 1e-9
-        new = named.where(~F.col("done")).join(chosen, "key").where(
-            (F.col("part") != F.col("pivot_part")) & (F.abs(F.col("distance") - F.col("pivot_distance")) <= slack))
-        new = new.select(*pair("pivot", "doc")).distinct().join(tried.select("a", "b"), ["a", "b"], "left_anti")
-        found = work.store(f"tried-{step}", _similarities(texts, work.store(f"pairs-{step}", new), width))
-        tried = tried.unionByName(found)
-        if not found.where(linked).isEmpty():
-            labels = connected_components(tried.where(linked).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        members = named.join(chosen.select("key", F.col("pivot").alias("doc"), F.lit(True).alias("was")),
-                             ["key", "doc"], "left").select(
-            "key", "doc", "distance", (F.col("done") | F.coalesce("was", F.lit(False))).alias("done"))
-        pivots *= 8
+    pairs = work.store("pairs", stars.select("pivot", "doc").distinct())
+    pivots = pairs.select(F.col("pivot").alias("doc")).distinct()
+    sets = work.store("sets", _sets(texts, pairs.select("doc").unionByName(pivots), width))
+    both = pairs.join(sets, "doc").join(sets.withColumnsRenamed({"doc": "pivot", "shingles": "of_pivot"}), "pivot")
+    shared, sizes = F.size(F.array_intersect("shingles", "of_pivot")), F.size("shingles") + F.size("of_pivot")
+    tried = work.store("tried", both.select("pivot", "doc", shared.alias("shared"), sizes.alias("sizes")).select(
+        "pivot", "doc", "shared", (F.col("sizes") - F.col("shared")).alias("total")))
+    links = tried.where(F.col("shared") * 100 >= F.col("total") * percent).select(
+        F.col("pivot").alias("src"), F.col("doc").alias("dst"))
+    labels = connected_components(links)
+    # The pivot has been compared with all of its cell; its other members may still link with each other.
+    cells = tried.select("pivot", "doc", (1 - F.col("shared") / F.col("total")).alias("distance")).join(
+        labels.withColumnsRenamed({"node": "doc", "label": "part"}), "doc", "left").withColumn("part", F.coalesce("part", "doc"))
+    mixed = cells.groupBy("pivot").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
+    mixed = mixed.where("low < high").select("pivot", F.ceil(
+        F.when(F.col("n") > BLOCK, F.col("n") * 2 / BLOCK).otherwise(1)).cast("int").alias("blocks"))
+    dealt = cells.join(mixed, "pivot").withColumn("block", F.pmod(F.xxhash64("doc", "pivot"), F.col("blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    found = work.store("more-links", dealt.join(sets, "doc").groupBy("pivot", "one", "two").applyInPandas(
+        _compare_cell(percent), "src long, dst long"))
+    return labels if found.isEmpty() else connected_components(links.unionByName(found))
 
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
