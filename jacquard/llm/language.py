@@ -66,8 +66,8 @@ def codewords(n: int) -> np.ndarray:
     """A row of 0 and 1 for each of ``n`` languages: every way to divide up to
     five languages in two, random balanced columns for more."""
     if n <= 5:
-        columns = [c for c in itertools.product((0, 1), repeat=n) if c[0] == 1 and 0 in c]
-        return np.array(columns, int).reshape(-1, n).T
+        columns = [c for c in itertools.product((0, 1), repeat=n) if c[:1] == (1,) and 0 in c]
+        return np.array(columns, int).reshape(len(columns), n).T
     draw, best = np.random.default_rng(n), None
     for _ in range(200):
         code = np.argsort(draw.random((int(8 * np.log2(n)), n)), axis=1).T % 2

@@ -29,6 +29,8 @@ from jacquard.sources.tables import WorkDir, read_table
 TASK_GROUPS, MOST_TASKS = 50_000, 4_096
 #: A group of copies larger than this part of a shard is split.
 SPLIT = 2
+#: How much bytes, words and rows count; even bytes matter most, as they set the time that reading a shard takes.
+IMPORTANCE = np.array([20.0, 1.0, 1.0])
 #: Bytes that a row takes besides its text.
 ROW_BYTES = 16
 
@@ -85,7 +87,7 @@ def shard(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: s
         "split", F.coalesce(F.pmod(F.xxhash64("doc"), F.col("splits")), F.lit(0))).drop("splits")
     groups = work.store("groups", rows.groupBy(*key, "split").agg(*sums))
     tasks = min(MOST_TASKS, math.ceil(groups.count() / TASK_GROUPS))
-    scale = np.array([max(total[c], 1) / total["rows"] for c in ("bytes", "words", "rows")])
+    scale = np.array([max(total[c], 1) / total["rows"] for c in ("bytes", "words", "rows")]) / IMPORTANCE
     filled = work.store("bins", groups.repartition(tasks, *key, "split").sortWithinPartitions(
         F.desc("bytes"), *key, "split").mapInArrow(
         _fill_bins(shards, scale), "hash long, text_crc32 long, size long, split long, bytes long, words long, "

@@ -96,7 +96,7 @@ class TextEncoder:
         starts = ends[np.cumsum(parts)]
         if not heads:
             return ids, starts
-        rows = list(heads)
+        rows = sorted(heads)
         sizes = np.zeros(len(texts), np.int64)
         sizes[rows] = [len(heads[i]) for i in rows]
         at = np.repeat(starts[rows], sizes[rows])
