@@ -9,12 +9,15 @@ doubles, which is what existing segment indexes were built with.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
+from decimal import ROUND_DOWN, Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TAU_DECIMAL = "decimal(12,9)"
+# Holds every digit of a double of 1e-7 or more; smaller ones are rounded, never to 0.
+TAU_DECIMAL = "decimal(25,24)"
+_LEAST_TAU = Decimal("1e-24")
+_MOST_TOKENS = 2**31 - 1
 
 
 def _col(c) -> Column:
@@ -24,8 +27,9 @@ def _col(c) -> Column:
 def tau_decimal(tau) -> Column:
     """τ as an exact decimal column, from a Python number or a double column."""
     if isinstance(tau, (int, float, Decimal)):
-        return F.lit(Decimal(repr(float(tau)))).cast(TAU_DECIMAL)
-    return _col(tau).cast(TAU_DECIMAL)
+        exact = Decimal(repr(float(tau))).quantize(_LEAST_TAU, ROUND_DOWN)
+        return F.lit(max(exact, _LEAST_TAU)).cast(TAU_DECIMAL)
+    return F.greatest(_col(tau).cast(TAU_DECIMAL), F.lit(_LEAST_TAU).cast(TAU_DECIMAL))
 
 
 def tau_double(tau) -> Column:
@@ -62,7 +66,8 @@ def min_partner_length(n, tau) -> Column:
 
 def max_partner_length(n, tau) -> Column:
     """Largest set size that can reach Jaccard τ with a set of size n: floor(n/τ)."""
-    return F.floor(_col(n).cast("decimal(20,0)") / tau_decimal(tau)).cast("int")
+    most = _col(n).cast("decimal(10,0)") / tau_decimal(tau)
+    return F.floor(F.least(most, F.lit(_MOST_TOKENS))).cast("int")
 
 
 def band_of(n, tau: float) -> Column:

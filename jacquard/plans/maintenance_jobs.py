@@ -36,8 +36,7 @@ def incremental_index_update(spark: SparkSession, folder: str, cutoff=None,
     """Build a prefix index (τ 0.6) from deliveries before ``cutoff``, then
     merge every later delivery into it without a rebuild: superseded
     titles' postings are removed, new ones added, and only the signature
-    buckets involved are rewritten. Rerunning the last merge changes
-    nothing. Returns the final postings, equal to a full rebuild."""
+    buckets involved are rewritten. Returns the final postings, equal to a full rebuild."""
     deliveries = read_table(spark, folder, "bib_records").select(*RECORD_COLUMNS)
     cutoff = cutoff if cutoff is not None else default_cutoff(deliveries)
     path = output_dir(spark, "incremental-index", out)
@@ -47,7 +46,6 @@ def incremental_index_update(spark: SparkSession, folder: str, cutoff=None,
     late = deliveries.where(~(F.col("delivered_at") < F.lit(cutoff)))
     records.merge(early, before_commit=index.apply)
     records.merge(late, before_commit=index.apply)
-    records.merge(late, before_commit=index.apply)
     return index.postings()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jacquard.operators import search as se
-from jacquard.operators.index import build_index, write_index
+from jacquard.operators.index import build_index, read_index, write_index
 from jacquard.operators.ranking import number_within_groups, top_k
 from jacquard.plans.common import output_dir, stored_tokenized
 from jacquard.sources.tables import read_table
@@ -28,9 +28,11 @@ def load_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_index(spark: SparkSession, folder: str, method: str, tau: float = INDEX_TAU,
-                 order: str = "lexicographic"):
-    """Build an index over the corpus without home pages, store it and open
-    the stored copy."""
+                 order: str = "lexicographic", index_path: str | None = None):
+    """Open the index stored at ``index_path``. Without a path, build one over
+    the corpus without home pages, store it and open the stored copy."""
+    if index_path:
+        return read_index(spark, index_path)
     idx = build_index(_titles(spark, folder), method, tau, order=order)
     return write_index(idx, output_dir(spark, f"{method}-index"))
 
@@ -45,16 +47,19 @@ def scan_select(spark: SparkSession, folder: str) -> DataFrame:
     return se.scan_select(_tokenized(spark, folder), load_requests(spark, folder))
 
 
-def token_select(spark: SparkSession, folder: str) -> DataFrame:
+def token_select(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """Selection through a stored token index, reading only the buckets of
     the requests' tokens. Equal to the scan."""
-    return se.token_select(stored_index(spark, folder, "token", order="rarest"), load_requests(spark, folder))
+    return se.token_select(stored_index(spark, folder, "token", order="rarest", index_path=index_path), load_requests(spark, folder))
 
 
-def prefix_select(spark: SparkSession, folder: str) -> DataFrame:
+def prefix_select(spark: SparkSession, folder: str, index_path: str | None = None,
+                  rejects_path: str | None = None) -> DataFrame:
     """Selection through a stored rarest-first prefix index built at τ 0.6.
-    Requests with τ below 0.6 are rejected (see :func:`rejected_prefix_requests`)."""
-    index = stored_index(spark, folder, "prefix", order="rarest")
+    Requests with τ below 0.6 are written to ``rejects_path`` with a reason
+    (see :func:`rejected_prefix_requests`)."""
+    index = stored_index(spark, folder, "prefix", order="rarest", index_path=index_path)
+    rejected_prefix_requests(spark, folder).write.parquet(output_dir(spark, "rejected-requests", rejects_path))
     return se.prefix_select(index, load_requests(spark, folder))
 
 
@@ -63,10 +68,10 @@ def rejected_prefix_requests(spark: SparkSession, folder: str) -> DataFrame:
     return se.reject_low_tau(load_requests(spark, folder), INDEX_TAU)
 
 
-def segment_select(spark: SparkSession, folder: str) -> DataFrame:
+def segment_select(spark: SparkSession, folder: str, index_path: str | None = None) -> DataFrame:
     """Records sharing a word segment (at τ 0.6) with the query and scoring
     at least the request's τ; requests with τ below 0.6 are rejected."""
-    return se.segment_select(stored_index(spark, folder, "segment"), load_requests(spark, folder))
+    return se.segment_select(stored_index(spark, folder, "segment", index_path=index_path), load_requests(spark, folder))
 
 
 def candidate_records(spark: SparkSession, folder: str) -> DataFrame:
