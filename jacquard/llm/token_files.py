@@ -21,7 +21,7 @@ from jacquard.llm.tokens import encoder, tokenizer_file
 from jacquard.sources.tables import WorkDir, read_table
 
 #: A run ends with the document that brings it to this many token ids.
-RUN_IDS = 2_000_000
+RUN_IDS = 4_000_000
 #: Texts encoded at a time.
 TEXTS = 500
 
