@@ -31,6 +31,8 @@ from jacquard.sources.tables import read_table
 SAMPLE = 2_000
 #: Weights of a classifier; n-grams share them by hash.
 FEATURES = 1 << 13
+#: Values of the hash that orders texts for the sample.
+PLACES = 1 << 40
 STEPS, LEARNING_RATE, DECAY = 150, 2.0, 1e-4
 #: Scores below this mark a text as ambiguous.
 CLEAR = 0.6
@@ -94,14 +96,19 @@ class LanguageModel:
         return loss.argmin(axis=1), 1 / likely.sum(axis=1)
 
 
-def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", order_by: Column | None = None) -> LanguageModel:
-    """Learn from up to ``SAMPLE`` rows with a language and a text, the first
-    of each language by ``order_by`` (by default a hash of the text)."""
+def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Learn from up to ``SAMPLE`` rows with a language and a text, those of
+    each language whose texts have the lowest hashes."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-                           (F.xxhash64(F.col(text_col)) if order_by is None else order_by).alias("place"))
+                           F.pmod(F.xxhash64(F.col(text_col)), F.lit(PLACES)).alias("place"))
     rows = rows.where("lang is not null and text is not null")
-    languages = sorted(r[0] for r in rows.select("lang").distinct().collect())
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     each = max(1, SAMPLE // max(len(languages), 1))
+    if languages:
+        # Only the lowest places can be in the sample; four times as many as needed leave room for chance.
+        limits = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(PLACES, 4 * each * PLACES // counts[lang] + 1))])
+        rows = rows.where(F.col("place") < limits[F.col("lang")])
     sample = top_k(rows, ["lang"], [F.col("place"), F.col("text")], each).select("lang", "text")
     sample = sample.mapInArrow(_profiles, "lang string, profile array<float>").toArrow() if languages else None
     code = codewords(len(languages))
