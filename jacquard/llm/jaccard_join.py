@@ -16,6 +16,9 @@ near copies with one comparison a member. All documents that met a pivot form it
 cell. Where a cell still holds several components, its members are compared with
 each other, unless the triangle inequality over their distances to the pivot rules
 a pair out; members of the largest component need no comparison among themselves.
+Sets are only fetched where a linked pair is possible at all. A parity sketch tells:
+one bit for each hash slot says whether it holds an odd number of shingles, and two
+sets differ in at least as many shingles as their sketches in bits.
 Cells of any size are cut into blocks that are compared two at a time, and tasks
 return a link for each component reached, never all pairs. Every two documents that share a region share its
 pivot's cell, so no link between components is missed."""
@@ -29,6 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,6 +96,55 @@ def region_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Which hash slots hold an odd number of shingles, as 64-bit words. There
+    are at least as many slots as shingles, in a power of two."""
+    slots = 64
+    while slots < len(shingles):
+        slots *= 2
+    odd = np.bincount((mix(shingles) & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches (one a row) as they would be with fewer slots."""
+    while sketches.shape[-1] > words:
+        half = sketches.shape[-1] // 2
+        sketches = sketches[..., :half] ^ sketches[..., half:]
+    return sketches
+
+
+def fewest_differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets of two sketches (or rows of them) differ in at least."""
+    words = min(a.shape[-1], b.shape[-1])
+    return np.bitwise_count(_folded(a, words) ^ _folded(b, words)).sum(axis=-1, dtype=np.int64)
+
+
+def _sketch_rows(column: pa.Array, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sketches of ``size`` bytes each at some rows of a binary column."""
+    _, offsets, data = column.buffers()
+    begins = np.frombuffer(offsets, np.int32)[column.offset:][rows]
+    return np.frombuffer(data, np.uint8)[begins[:, None] + np.arange(size)].view(np.uint64)
+
+
+def _rated(percent: int):
+    """Least distance of each document to its pivot, and whether they may link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column("n").to_numpy() + batch.column("pivot_n").to_numpy()
+            differ = np.abs(batch.column("n").to_numpy() - batch.column("pivot_n").to_numpy())
+            a, b = batch.column("odd"), batch.column("pivot_odd")
+            sizes = np.stack([pc.binary_length(a).to_numpy(), pc.binary_length(b).to_numpy()], 1)
+            for pair in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == pair).all(axis=1))
+                least = fewest_differences(_sketch_rows(a, rows, pair[0]), _sketch_rows(b, rows, pair[1]))
+                differ[rows] = np.maximum(differ[rows], least)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("pivot"), batch.column("doc"), pa.array(2 * differ / (total + differ)),
+                 pa.array(differ * (100 + percent) <= total * (100 - percent))], ["pivot", "doc", "least", "may_link"])
+    return run
+
+
 def _regions_of(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +157,9 @@ def _regions_of(width: int, percent: int):
                 ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.ListArray.from_arrays(ends, flat)],
-                    ["doc", "n", "sum_a", "sum_b", "keys"])
+                     pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.ListArray.from_arrays(ends, flat),
+                     pa.array([parity_sketch(s).tobytes() for s in sets], pa.binary())],
+                    ["doc", "n", "sum_a", "sum_b", "keys", "odd"])
     return run
 
 
@@ -168,6 +222,43 @@ def _sets(texts: DataFrame, wanted_docs: DataFrame, width: int) -> DataFrame:
         _sets_of(width, wanted), "doc long, shingles array<long>")
 
 
+def _within_reach(rows: pd.DataFrame, i: int, percent: int) -> np.ndarray:
+    """Rows of a cell that may link with row ``i`` by their distances to the
+    pivot, which lie between ``least`` and ``most``."""
+    least, most = rows["least"].to_numpy(), rows["most"].to_numpy()
+    return np.maximum(least - most[i], least[i] - most) <= (100 - percent) / 100 + 1e-9
+
+
+def _possible_links(percent: int):
+    """Members of a block, or of two blocks, of a cell that may link with a
+    member of another component."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        part, block, n = rows["part"].to_numpy(), rows["block"].to_numpy(), rows["n"].to_numpy()
+        size = rows["odd"].map(len).to_numpy()
+        apart, chosen = block.min() != block.max(), np.zeros(len(rows), bool)
+        for level in np.unique(size):
+            # A linked set that is not smaller has a sketch as long, or one twice as long.
+            own, wider = np.flatnonzero(size == level), np.flatnonzero(size == 2 * level)
+            both = np.concatenate([own, wider])
+            sketches = np.concatenate([
+                _folded(np.frombuffer(b"".join(rows["odd"].iloc[some]), np.uint64).reshape(len(some), -1), level // 8)
+                for some in (own, wider) if len(some)])
+            for k, i in enumerate(own):
+                near = (part[both] != part[i]) & (n[both] >= n[i]) & (100 * n[i] >= percent * n[both])
+                if apart:
+                    near &= block[both] != block[i]
+                if not near.any():
+                    continue
+                near &= _within_reach(rows, i, percent)[both]
+                others = np.flatnonzero(near)
+                differ = fewest_differences(sketches[others], sketches[k])
+                others = both[others[differ * (100 + percent) <= (n[both[others]] + n[i]) * (100 - percent)]]
+                chosen[others] = True
+                chosen[i] |= len(others) > 0
+        return rows.loc[chosen, ["pivot", "one", "two", "doc", "part", "block", "least", "most"]]
+    return run
+
+
 def _compare_cell(percent: int):
     """Links between components within a block, or between two blocks, of a
     cell: for each document one link to each component it reaches."""
@@ -176,12 +267,12 @@ def _compare_cell(percent: int):
         _, token = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)
         ends = np.cumsum(sizes)
         starts, doc, part = ends - sizes, rows["doc"].to_numpy(), rows["part"].to_numpy()
-        distance, block = rows["distance"].to_numpy(), rows["block"].to_numpy()
+        block = rows["block"].to_numpy()
         _, own = np.unique(part, return_inverse=True)
         apart, largest = block.min() != block.max(), np.bincount(own).argmax()
         mark, links = np.zeros(token.max() + 1, np.int64), []
         for i in np.flatnonzero(own != largest):
-            near = (own != own[i]) & (np.abs(distance - distance[i]) <= (100 - percent) / 100 + 1e-9)
+            near = (own != own[i]) & _within_reach(rows, i, percent)
             if apart:
                 near &= block != block[i]
             if not near.any():
@@ -212,13 +303,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     work = WorkDir(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sets = work.store("regions", texts.mapInArrow(
-        _regions_of(width, percent), "doc long, n long, sum_a long, sum_b long, keys array<long>"))
+        _regions_of(width, percent), "doc long, n long, sum_a long, sum_b long, keys array<long>, odd binary"))
     # Equal sets count as one document from here on.
     same = ["n", "sum_a", "sum_b"]
     distinct = sets.where("n > 0").groupBy(*same).agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"))
     keyed = distinct.select(F.explode("keys").alias("key"), "doc").repartition("key").sortWithinPartitions("key", "doc")
     stars = work.store("stars", keyed.mapInArrow(_stars, "key long, pivot long, doc long"))
-    labels = _joined(work, texts, stars, width, percent)
+    labels = _joined(work, texts, stars, sets.select("doc", "n", "odd"), width, percent)
     first = sets.where("n > 0").groupBy(*same).agg(F.min("doc").alias("first"))
     first = first.join(labels, F.col("first") == F.col("node"), "left").select(
         *same, F.coalesce("label", "first").alias("component"))
@@ -227,12 +318,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce("component", "doc").alias("component_id"))
 
 
-def _joined(work: WorkDir, texts: DataFrame, stars: DataFrame, width: int, percent: int) -> DataFrame:
+def _joined(work: WorkDir, texts: DataFrame, stars: DataFrame, sketches: DataFrame, width: int,
+            percent: int) -> DataFrame:
     """``(node, label)``: components of the links within all regions."""
-    pairs = work.store("pairs", stars.select("pivot", "doc").distinct())
-    pivots = pairs.select(F.col("pivot").alias("doc")).distinct()
-    sets = work.store("sets", _sets(texts, pairs.select("doc").unionByName(pivots), width))
-    both = pairs.join(sets, "doc").join(sets.withColumnsRenamed({"doc": "pivot", "shingles": "of_pivot"}), "pivot")
+    pairs = stars.select("pivot", "doc").distinct()
+    of_pivots = sketches.withColumnsRenamed({"doc": "pivot", "n": "pivot_n", "odd": "pivot_odd"})
+    rated = work.store("rated", pairs.join(sketches, "doc").join(of_pivots, "pivot").mapInArrow(
+        _rated(percent), "pivot long, doc long, least double, may_link boolean"))
+    likely = rated.where("may_link").select("pivot", "doc")
+    sets = work.store("sets", _sets(texts, likely.select("doc").unionByName(
+        likely.select(F.col("pivot").alias("doc"))), width))
+    both = likely.join(sets, "doc").join(sets.withColumnsRenamed({"doc": "pivot", "shingles": "of_pivot"}), "pivot")
     shared, sizes = F.size(F.array_intersect("shingles", "of_pivot")), F.size("shingles") + F.size("of_pivot")
     tried = work.store("tried", both.select("pivot", "doc", shared.alias("shared"), sizes.alias("sizes")).select(
         "pivot", "doc", "shared", (F.col("sizes") - F.col("shared")).alias("total")))
@@ -240,16 +336,24 @@ def _joined(work: WorkDir, texts: DataFrame, stars: DataFrame, width: int, perce
         F.col("pivot").alias("src"), F.col("doc").alias("dst"))
     labels = connected_components(links)
     # The pivot has been compared with all of its cell; its other members may still link with each other.
-    cells = tried.select("pivot", "doc", (1 - F.col("shared") / F.col("total")).alias("distance")).join(
-        labels.withColumnsRenamed({"node": "doc", "label": "part"}), "doc", "left").withColumn("part", F.coalesce("part", "doc"))
+    exact = tried.select("pivot", "doc", (1 - F.col("shared") / F.col("total")).alias("distance"))
+    cells = rated.join(exact, ["pivot", "doc"], "left").join(
+        labels.withColumnsRenamed({"node": "doc", "label": "part"}), "doc", "left").select(
+        "pivot", "doc", F.coalesce("part", "doc").alias("part"), F.coalesce("distance", "least").alias("least"),
+        F.coalesce("distance", F.lit(1.0)).alias("most"))
     mixed = cells.groupBy("pivot").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("n"))
     mixed = mixed.where("low < high").select("pivot", F.ceil(
         F.when(F.col("n") > BLOCK, F.col("n") * 2 / BLOCK).otherwise(1)).cast("int").alias("blocks"))
     dealt = cells.join(mixed, "pivot").withColumn("block", F.pmod(F.xxhash64("doc", "pivot"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    dealt = dealt.join(sketches, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    found = work.store("more-links", dealt.join(sets, "doc").groupBy("pivot", "one", "two").applyInPandas(
-        _compare_cell(percent), "src long, dst long"))
+    possible = work.store("possible", dealt.groupBy("pivot", "one", "two").applyInPandas(
+        _possible_links(percent),
+        "pivot long, one int, two int, doc long, part long, block int, least double, most double"))
+    if possible.isEmpty():
+        return labels
+    found = work.store("more-links", possible.join(_sets(texts, possible, width), "doc").groupBy(
+        "pivot", "one", "two").applyInPandas(_compare_cell(percent), "src long, dst long"))
     return labels if found.isEmpty() else connected_components(links.unionByName(found))
 
 

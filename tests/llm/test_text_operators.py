@@ -72,6 +72,16 @@ def test_regions_of_linked_sets_meet():
                 assert np.intersect1d(jaccard_join.region_keys(a, 85), jaccard_join.region_keys(b, 85)).size
 
 
+def test_sketches_never_overstate_differences():
+    draw = np.random.default_rng(1)
+    for n in (1, 5, 64, 65, 300, 4000):
+        for share in (0.5, 0.8, 0.95, 1):
+            a = np.unique(draw.integers(0, 1 << 64, n, np.uint64))
+            b = np.unique(np.concatenate([a[:int(n * share)], draw.integers(0, 1 << 64, n // 9 + 1, np.uint64)]))
+            least = jaccard_join.fewest_differences(jaccard_join.parity_sketch(a), jaccard_join.parity_sketch(b))
+            assert (0 if n < 64 else len(np.setxor1d(a, b)) // 3) <= least <= len(np.setxor1d(a, b))
+
+
 @pytest.mark.parametrize("name, spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_encoder_agrees_with_whole_texts(texts, name, spaces):
     encoder = TextEncoder(tokenizer_file(name), spaces)
