@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from jacquard.functions.similarity import jaccard, set_overlap
 from jacquard.functions.text import distinct_tokens
-from jacquard.operators.merge import CurrentRecords, PrefixPostings
-from jacquard.plans.common import output_dir
+from jacquard.operators.merge import CurrentRecords, PrefixPostings, UpdatableIndex
+from jacquard.operators.search import prepare_requests
+from jacquard.plans.common import HOME_PAGE_KINDS, output_dir, persist
 from jacquard.sources.records import RECORD_COLUMNS
 from jacquard.sources.tables import read_table
 
@@ -49,6 +50,29 @@ def incremental_index_update(spark: SparkSession, folder: str, cutoff=None,
     return index.postings()
 
 
+def search_updated_index(spark: SparkSession, folder: str, cutoff: str = "2025-01-01 00:00:00+00:00",
+                         out: str | None = None) -> DataFrame:
+    """What later deliveries change for those who search: ``(request_id, rec_id,
+    sim_before, sim_after)``, a null where the pair does not match.
+
+    A prefix index (τ 0.6, without home pages) is saved from the deliveries
+    before ``cutoff`` and searched, then updated with the others, opened again
+    and searched again. Requests with τ outside [0.6, 1] go to
+    ``{out}/rejected`` with a reason."""
+    path = output_dir(spark, "updated-index", out)
+    deliveries = read_table(spark, folder, "bib_records").select(*RECORD_COLUMNS)
+    early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp")
+    requests = prepare_requests(read_table(spark, folder, "search_requests"))
+    index = UpdatableIndex(spark, f"{path}/index", tau=0.6, without_kinds=HOME_PAGE_KINDS)
+    requests.where(~F.col("tau_ok") | (F.col("tau") < index.tau)).select(
+        "request_id", "tau", F.lit(f"tau outside [{index.tau}, 1]").alias("reason")).write.parquet(f"{path}/rejected")
+    index.update(deliveries.where(early))
+    before = persist(index.search(requests), f"{path}/before").withColumnRenamed("similarity", "sim_before")
+    index.update(deliveries.where(~early))
+    after = persist(UpdatableIndex(spark, f"{path}/index").search(requests), f"{path}/after")
+    return before.join(after.withColumnRenamed("similarity", "sim_after"), ["request_id", "rec_id"], "full")
+
+
 def title_version_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """How much each re-delivered record's title changed between consecutive
     distinct versions (ordered by modified_at, delivered_at, then title with

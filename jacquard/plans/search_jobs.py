@@ -190,3 +190,16 @@ def request_filter_report(spark: SparkSession, folder: str) -> DataFrame:
         out = out.join(counted(df, name), "request_id", "left")
     return out.select("request_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
                                       ("token_cands", "prefix_cands", "segment_cands", "matches")])
+
+
+def prefix_select_rarest_vs_lexicographic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request with τ in [0.6, 1]: how many records share a prefix token
+    with its query when tokens are ordered by code point, and when ordered
+    rarest first. Shows what the second order saves."""
+    asked = load_requests(spark, folder).where(F.col("tau_ok") & (F.col("tau") >= INDEX_TAU))
+    recs, out = _tokenized(spark, folder), asked.select("request_id")
+    for order in ("lexicographic", "rarest"):
+        index = write_index(build_index(recs, "prefix", INDEX_TAU, order=order), output_dir(spark, f"{order}-index"))
+        cands = se.prefix_candidates(index, se.valid_queries(asked), trim=False, length_filter=False)
+        out = out.join(cands.groupBy("request_id").agg(F.count(F.lit(1)).alias(f"{order}_cands")), "request_id", "left")
+    return out.na.fill(0)
