@@ -59,8 +59,8 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for a, b in zip(offsets[:-1], offsets[1:]):
                 counts = sum(np.bincount(g, minlength=FEATURES) for g in _grams(data[a:b]))
-                rows.append((counts / max(counts.sum(), 1)).astype(np.float32))
-            yield pa.RecordBatch.from_arrays([batch.column("lang").slice(row, len(rows)), pa.array(rows, pa.list_(pa.float32()))],
+                rows.append((counts / max(counts.sum(), 1)).astype(np.float16).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("lang").slice(row, len(rows)), pa.array(rows, pa.binary())],
                                              ["lang", "profile"])
 
 
@@ -110,17 +110,22 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         limits = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(PLACES, 4 * each * PLACES // counts[lang] + 1))])
         rows = rows.where(F.col("place") < limits[F.col("lang")])
     sample = top_k(rows, ["lang"], [F.col("place"), F.col("text")], each).select("lang", "text")
-    sample = sample.mapInArrow(_profiles, "lang string, profile array<float>").toArrow() if languages else None
+    sample = sample.mapInArrow(_profiles, "lang string, profile binary").toArrow() if languages else None
     code = codewords(len(languages))
     bits = code.shape[1]
     weights, bias, reliability = np.zeros((FEATURES, bits), np.float32), np.zeros(bits, np.float32), np.ones(bits)
     if bits:
+        # The sample is the largest thing the driver holds: one copy of it, changed in place.
         order = np.argsort(sample.column("lang").to_numpy().astype(str), kind="stable")
-        x = sample.column("profile").combine_chunks().values.to_numpy().reshape(-1, FEATURES)[order]
         own = np.searchsorted(languages, sample.column("lang").to_numpy().astype(str)[order])
-        spread = x.std(axis=0) + 1e-5
+        x = np.empty((len(order), FEATURES), np.float32)
+        for i, row in enumerate(order):
+            x[i] = np.frombuffer(sample.column("profile")[int(row)].as_py(), np.float16)
+        del sample
         centre = x.mean(axis=0)
-        x = (x - centre) / spread / np.sqrt(FEATURES)
+        x -= centre
+        spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(1e-5)
+        x /= spread * np.float32(np.sqrt(FEATURES))
         target = code[own].astype(np.float32)
         share = 1 / np.maximum(np.bincount(own, minlength=len(languages)), 1)[own][:, None] / len(languages)
         for _ in range(STEPS):
