@@ -222,19 +222,14 @@ def _sets(texts: DataFrame, wanted_docs: DataFrame, width: int) -> DataFrame:
         _sets_of(width, wanted), "doc long, shingles array<long>")
 
 
-def _within_reach(rows: pd.DataFrame, i: int, percent: int) -> np.ndarray:
-    """Rows of a cell that may link with row ``i`` by their distances to the
-    pivot, which lie between ``least`` and ``most``."""
-    least, most = rows["least"].to_numpy(), rows["most"].to_numpy()
-    return np.maximum(least - most[i], least[i] - most) <= (100 - percent) / 100 + 1e-9
-
-
 def _possible_links(percent: int):
     """Members of a block, or of two blocks, of a cell that may link with a
-    member of another component."""
+    member of another component. Distances to the pivot lie between ``least``
+    and ``most``."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         part, block, n = rows["part"].to_numpy(), rows["block"].to_numpy(), rows["n"].to_numpy()
         size = rows["odd"].map(len).to_numpy()
+        least, most, reach = rows["least"].to_numpy(), rows["most"].to_numpy(), (100 - percent) / 100 + 1e-9
         apart, chosen = block.min() != block.max(), np.zeros(len(rows), bool)
         for level in np.unique(size):
             # A linked set that is not smaller has a sketch as long, or one twice as long.
@@ -243,18 +238,18 @@ def _possible_links(percent: int):
             sketches = np.concatenate([
                 _folded(np.frombuffer(b"".join(rows["odd"].iloc[some]), np.uint64).reshape(len(some), -1), level // 8)
                 for some in (own, wider) if len(some)])
-            for k, i in enumerate(own):
-                near = (part[both] != part[i]) & (n[both] >= n[i]) & (100 * n[i] >= percent * n[both])
+            step = max(1, (1 << 23) // (len(both) * int(level)))
+            for first in range(0, len(own), step):
+                some = own[first:first + step, None]
+                near = (part[both] != part[some]) & (n[both] >= n[some]) & (100 * n[some] >= percent * n[both])
                 if apart:
-                    near &= block[both] != block[i]
-                if not near.any():
-                    continue
-                near &= _within_reach(rows, i, percent)[both]
-                others = np.flatnonzero(near)
-                differ = fewest_differences(sketches[others], sketches[k])
-                others = both[others[differ * (100 + percent) <= (n[both[others]] + n[i]) * (100 - percent)]]
-                chosen[others] = True
-                chosen[i] |= len(others) > 0
+                    near &= block[both] != block[some]
+                near &= np.maximum(least[both] - most[some], least[some] - most[both]) <= reach
+                i, j = np.nonzero(near)
+                differ = fewest_differences(sketches[first + i], sketches[j])
+                i, j, differ = some[i, 0], both[j], differ * (100 + percent)
+                linked = differ <= (n[i] + n[j]) * (100 - percent)
+                chosen[i[linked]] = chosen[j[linked]] = True
         return rows.loc[chosen, ["pivot", "one", "two", "doc", "part", "block", "least", "most"]]
     return run
 
@@ -267,12 +262,12 @@ def _compare_cell(percent: int):
         _, token = np.unique(np.concatenate(rows["shingles"].to_numpy()), return_inverse=True)
         ends = np.cumsum(sizes)
         starts, doc, part = ends - sizes, rows["doc"].to_numpy(), rows["part"].to_numpy()
-        block = rows["block"].to_numpy()
+        block, least, most = (rows[c].to_numpy() for c in ("block", "least", "most"))
         _, own = np.unique(part, return_inverse=True)
         apart, largest = block.min() != block.max(), np.bincount(own).argmax()
         mark, links = np.zeros(token.max() + 1, np.int64), []
         for i in np.flatnonzero(own != largest):
-            near = (own != own[i]) & _within_reach(rows, i, percent)
+            near = (own != own[i]) & (np.maximum(least - most[i], least[i] - most) <= (100 - percent) / 100 + 1e-9)
             if apart:
                 near &= block != block[i]
             if not near.any():
