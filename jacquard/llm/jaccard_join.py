@@ -313,6 +313,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce("component", "doc").alias("component_id"))
 
 
+def _spread(blocks: DataFrame) -> DataFrame:
+    """Blocks dealt to all shuffle partitions: they are small in bytes but costly
+    to compare, so partitions must not be merged by size."""
+    n = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(n, "pivot", "one", "two")
+
+
 def _joined(work: WorkDir, texts: DataFrame, stars: DataFrame, sketches: DataFrame, width: int,
             percent: int) -> DataFrame:
     """``(node, label)``: components of the links within all regions."""
@@ -342,14 +349,15 @@ def _joined(work: WorkDir, texts: DataFrame, stars: DataFrame, sketches: DataFra
     dealt = cells.join(mixed, "pivot").withColumn("block", F.pmod(F.xxhash64("doc", "pivot"), F.col("blocks")).cast("int"))
     dealt = dealt.join(sketches, "doc").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "*", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    possible = work.store("possible", dealt.groupBy("pivot", "one", "two").applyInPandas(
+    possible = work.store("possible", _spread(dealt).groupBy("pivot", "one", "two").applyInPandas(
         _possible_links(percent),
         "pivot long, one int, two int, doc long, part long, block int, least double, most double"))
     if possible.isEmpty():
         return labels
-    found = work.store("more-links", possible.join(_sets(texts, possible, width), "doc").groupBy(
+    found = work.store("more-links", _spread(possible.join(_sets(texts, possible, width), "doc")).groupBy(
         "pivot", "one", "two").applyInPandas(_compare_cell(percent), "src long, dst long"))
-    return labels if found.isEmpty() else connected_components(links.unionByName(found))
+    known = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+    return labels if found.isEmpty() else connected_components(known.unionByName(found))
 
 
 def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
