@@ -36,17 +36,16 @@ def incremental_index_update(spark: SparkSession, folder: str, cutoff=None,
                              out: str | None = None) -> DataFrame:
     """Build a prefix index (τ 0.6) from deliveries before ``cutoff``, then
     merge every later delivery into it without a rebuild: superseded
-    titles' postings are removed, new ones added, and only the signature
-    buckets involved are rewritten. Returns the final postings, equal to a full rebuild."""
+    titles' postings stop counting and new ones are added. Returns the final
+    postings, equal to a full rebuild."""
     deliveries = read_table(spark, folder, "bib_records").select(*RECORD_COLUMNS)
     cutoff = cutoff if cutoff is not None else default_cutoff(deliveries)
     path = output_dir(spark, "incremental-index", out)
     records = CurrentRecords(spark, f"{path}/records")
     index = PrefixPostings(spark, f"{path}/postings")
-    early = deliveries.where(F.col("delivered_at") < F.lit(cutoff))
-    late = deliveries.where(~(F.col("delivered_at") < F.lit(cutoff)))
-    records.merge(early, before_commit=index.apply)
-    records.merge(late, before_commit=index.apply)
+    early = F.coalesce(F.col("delivered_at") < F.lit(cutoff), F.lit(False))
+    records.merge(deliveries.where(early), before_commit=index.apply)
+    records.merge(deliveries.where(~early), before_commit=index.apply)
     return index.postings()
 
 
@@ -61,7 +60,7 @@ def search_updated_index(spark: SparkSession, folder: str, cutoff: str = "2025-0
     ``{out}/rejected`` with a reason."""
     path = output_dir(spark, "updated-index", out)
     deliveries = read_table(spark, folder, "bib_records").select(*RECORD_COLUMNS)
-    early = F.col("delivered_at") < F.lit(cutoff).cast("timestamp")
+    early = F.coalesce(F.col("delivered_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
     requests = prepare_requests(read_table(spark, folder, "search_requests"))
     index = UpdatableIndex(spark, f"{path}/index", tau=0.6, without_kinds=HOME_PAGE_KINDS)
     requests.where(~F.col("tau_ok") | (F.col("tau") < index.tau)).select(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jacquard.operators.records import tokenize_records
-from jacquard.operators.merge import UpdatableIndex
+from jacquard.operators.merge import RECORD_SCHEMA, CurrentRecords, PrefixPostings, UpdatableIndex
 from jacquard.operators.search import prepare_requests
 from jacquard.plans import catalog_jobs, join_jobs, maintenance_jobs, search_jobs
 from jacquard.sources.records import corpus
@@ -128,20 +128,58 @@ def test_pair_counts_weigh_groups(spark, small):
     assert got == {t: int((pairs >= t).sum()) for t in join_jobs.TAU_GRID}
 
 
-def test_blank_version_hides_older_title_in_restarted_stream(spark, tmp_path):
-    """Two runs of one stream; the second finds a blank newest version, a late row and a repeat."""
+def deliver(spark, folder, rows):
+    """Add a file of record deliveries (id, title, day modified, day delivered)."""
     day = datetime(2024, 1, 1)
+    full = [(i, "k", "article", "v", 2020, t, [], day + timedelta(m), day + timedelta(d)) for i, t, m, d in rows]
+    spark.createDataFrame(full, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/bib_records.parquet")
 
-    def deliver(rows):
-        full = [(i, "k", "article", "v", 2020, t, [], day + timedelta(m), day + timedelta(d)) for i, t, m, d in rows]
-        schema = ("rec_id long, rec_key string, kind string, venue string, year int, title string, authors array<string>, "
-                  "modified_at timestamp, delivered_at timestamp")
-        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/bib_records.parquet")
 
-    deliver([(1, "one", 1, 1), (2, "two", 5, 5), (3, " ", 1, 1)])
+def test_blank_version_hides_older_title_in_restarted_stream(spark, tmp_path):
+    """Two runs of one stream; the second finds a blank newest version, a late row and a repeat."""
+    deliver(spark, tmp_path, [(1, "one", 1, 1), (2, "two", 5, 5), (3, " ", 1, 1)])
     out = f"{tmp_path}/out"
     assert sorted(r["title"] for r in streaming.stream_current_records(spark, str(tmp_path), out).collect()) == ["one", "two"]
-    deliver([(1, " ", 3, 3), (1, "late", 2, 9), (2, "two", 5, 5), (3, "three", 2, 2)])
+    deliver(spark, tmp_path, [(1, " ", 3, 3), (1, "late", 2, 9), (2, "two", 5, 5), (3, "three", 2, 2)])
     got = streaming.stream_current_records(spark, str(tmp_path), out)
     assert sorted((r["rec_id"], r["title"]) for r in got.collect()) == [(2, "two"), (3, "three")]
     assert streaming.dropped_rows(spark, out).first()[0] == 2
+
+
+def test_restarted_stream_keeps_pairs_of_current_titles(spark, tmp_path):
+    """Titles edited together, apart and not at all, in two runs of each stream."""
+    deliver(spark, tmp_path, [(1, "a b c d e", 1, 1), (2, "e d c b a", 1, 1), (3, "a b c d", 1, 1), (4, "x y", 1, 1), (5, "p q", 1, 1)])
+
+    def run():
+        pairs = streaming.stream_duplicate_detection(spark, str(tmp_path), f"{tmp_path}/pairs").collect()
+        postings = streaming.stream_index_updates(spark, str(tmp_path), f"{tmp_path}/postings").where("rec_id in (2, 4)").collect()
+        return sorted(map(tuple, pairs)), sorted(map(tuple, postings))
+
+    assert run() == ([(1, 2, 1.0), (1, 3, 0.8), (2, 3, 0.8)], [("a", 2), ("b", 2), ("c", 2), ("x", 4)])
+    deliver(spark, tmp_path, [(2, "x y", 2, 2), (5, "y x", 2, 2), (3, "late words", 0, 3), (6, "d c b a", 1, 3)])
+    want = ([(1, 3, 0.8), (1, 6, 0.8), (2, 4, 1.0), (2, 5, 1.0), (3, 6, 1.0), (4, 5, 1.0)], [("x", 2), ("x", 4)])
+    assert run() == want
+    assert run() == want
+
+
+def test_interrupted_merge_is_completed_by_its_repeat(spark):
+    """The merge fails after the postings were written, before the versions are."""
+    path = new_work_dir(spark, "t")
+    records, index = CurrentRecords(spark, f"{path}/records"), PrefixPostings(spark, f"{path}/postings")
+    at = datetime(2024, 1, 1)
+
+    def rows(title, day):
+        return spark.createDataFrame([(1, "k", "article", "v", 2020, title, [], at + timedelta(day), at)], RECORD_SCHEMA)
+
+    def stop(changed):
+        index.apply(changed)
+        raise RuntimeError("stopped")
+
+    records.merge(rows("alpha", 0), before_commit=index.apply)
+    with pytest.raises(RuntimeError, match="stopped"):
+        records.merge(rows("beta", 1), before_commit=stop)
+    assert [r["title"] for r in records.valid().collect()] == ["alpha"]
+    for _ in range(2):
+        records.merge(rows("beta", 1), before_commit=index.apply)
+        assert [r["title"] for r in records.valid().collect()] == ["beta"]
+        assert [tuple(r) for r in index.postings().collect()] == [("beta", 1)]

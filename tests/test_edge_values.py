@@ -68,10 +68,9 @@ def test_titles_read_back_unchanged(spark, tmp_path):
 
 def test_postings_of_a_changed_title_go(spark):
     index = PrefixPostings(spark, new_work_dir(spark, "postings"))
-    fields = "rec_id long, title string, changed_from_title string"
-    index.apply(spark.createDataFrame([(1, "alpha", None)], fields))
+    index.apply(spark.createDataFrame([(1, "alpha")], "rec_id long, title string"))
     for _ in range(2):  # a repeated merge changes nothing
-        index.apply(spark.createDataFrame([(1, "beta", "alpha")], fields))
+        index.apply(spark.createDataFrame([(1, "beta")], "rec_id long, title string"))
         assert [tuple(r) for r in index.postings().collect()] == [("beta", 1)]
 
 
