@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jacquard.operators.records import tokenize_records
 from jacquard.operators.merge import RECORD_SCHEMA, CurrentRecords, PrefixPostings, UpdatableIndex
 from jacquard.operators.search import prepare_requests
-from jacquard.plans import catalog_jobs, join_jobs, maintenance_jobs, search_jobs
+from jacquard.plans import catalog_jobs, estimate_jobs, join_jobs, maintenance_jobs, search_jobs
 from jacquard.sources.records import corpus
 from jacquard.sources.tables import new_work_dir, read_table
 from jacquard.streaming import jobs as streaming
@@ -128,6 +128,20 @@ def test_pair_counts_weigh_groups(spark, small):
     assert got == {t: int((pairs >= t).sum()) for t in join_jobs.TAU_GRID}
 
 
+def test_join_size_is_estimated_within_its_error(spark, small):
+    exact = {r["tau"]: r["n_pairs"] for r in join_jobs.count_join_pairs(spark, small).collect()}
+    whole = {r["tau"]: r["est_pairs"] for r in estimate_jobs.join_size_estimate(spark, small).collect()}
+    assert whole == {t: exact[t] for t in whole} and len(whole) == 5
+    part = {r["tau"]: r["est_pairs"] for r in estimate_jobs.join_size_estimate(spark, small, sample=200).collect()}
+    assert all(abs(part[t] - exact[t]) <= 0.2 * exact[t] + 100 for t in whole)
+
+
+def test_streamed_requests_are_answered_once(spark, small, tmp_path):
+    want = sorted(map(tuple, search_jobs.scan_select(spark, small).collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, streaming.stream_search_requests(spark, small, str(tmp_path)).collect())) == want
+
+
 def deliver(spark, folder, rows):
     """Add a file of record deliveries (id, title, day modified, day delivered)."""
     day = datetime(2024, 1, 1)
