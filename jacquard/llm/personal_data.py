@@ -6,7 +6,9 @@ are dropped. Words shortly before a span raise or lower its score, which callers
 may cut at. All steps are Spark SQL functions on whole texts.
 
 Patterns use possessive repeats and only start where a run of their characters
-starts, so long runs without a match take linear time."""
+starts, so long runs without a match take linear time. Account numbers have the
+length that their country gives them, so words of capitals after or before them do
+not become part of them."""
 
 from __future__ import annotations
 
@@ -15,13 +17,34 @@ from pyspark.sql import functions as F
 
 from jacquard.sources.tables import read_table
 
+#: Countries with account numbers of each length, spaces not counted.
+ACCOUNT_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Takes up the first four characters only and captures the whole number, so
+    that a number is also found where another seems to begin shortly before."""
+    numbers = []
+    for length, countries in ACCOUNT_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        tail = f"(?: ?[A-Z0-9]{{{rest}}})" if rest else ""
+        numbers.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({'|'.join(numbers)})(?![A-Za-z0-9])).{{4}}"
+
+
 #: Kinds in the order in which spans with the same start are listed, with their patterns.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?+[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "iban": _account_pattern(),
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: A text without this has no span of the kind.
@@ -71,8 +94,8 @@ def _valid(kind: str, found: Column) -> Column:
 def _spans_of(kind: str, text: Column) -> Column:
     """Valid spans of one kind, in code points. The pieces between matches
     tell where the matches lie."""
-    pattern = PATTERNS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern, ahead = PATTERNS[kind], kind == "iban"
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
     between = F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,found:string>>")
 
@@ -80,7 +103,7 @@ def _spans_of(kind: str, text: Column) -> Column:
         start = done["at"] + F.length(piece["between"])
         end = start + F.length(piece["found"])
         span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct((start + 4 if ahead else end).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
     pairs = F.zip_with(found, between, lambda f, b: F.struct(f.alias("found"), b.alias("between")))
     pairs = F.filter(pairs, lambda x: x["found"].isNotNull())
     spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
@@ -105,7 +128,8 @@ def _spans_of(kind: str, text: Column) -> Column:
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "pii_spans") -> DataFrame:
     """``docs`` with an array of ``(start, rank, end, kind, score)`` for each
     row, by start and then kind. Positions count code points from 0, the end is
-    exclusive. Spans of one kind do not overlap, those of different kinds may.
+    exclusive. Spans of different kinds may overlap, and so may account numbers
+    that are both valid; other spans of one kind do not.
     Null and empty texts have no spans. A column named ``spans_col`` is replaced."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.withColumn(spans_col, F.array_sort(F.concat(*[_spans_of(k, text) for k in PATTERNS])))

@@ -162,6 +162,22 @@ def test_personal_data(spark):
     assert masked[0] == "mail [EMAIL][EMAIL] x@@y.z a.b@c" and masked[2] is None and masked[7] == texts[7]
 
 
+def test_account_numbers_beside_capitals(spark):
+    # Public test numbers of banks between made-up words.
+    cases = [("", "BE68 5390 0754 7034", " BIC GEBABEBB"), ("", "AT611904300234573201", " EUR"),
+             ("to ", "ES91 2100 0418 4502 0005 1332", " BIC"), ("", "GB82 WEST 1234 5698 7654 32", " 1234 X"),
+             ("", "BE68 5390 0754 7034", ", paid"), ("London SE10 ", "GB82 WEST 1234 5698 7654 32", " A1"),
+             ("", "NO93 8601 1117 947", " NOK"), ("\U0001d4b3 BE68 5390 0754 7034 ", "AT61 1904 3002 3457 3201", " EUR 12"),
+             ("AB12 ", "MT84MALT011000012345MTLCAST001S", " MT84")]
+    texts = [before + number + after for before, number, after in cases] + ["BE68 5390 0754 70345", "BE68 5390 0754 7035 BIC"]
+    rows = personal_data.find_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    found = [[text[s["start"]:s["end"]] for s in r["pii_spans"] if s["kind"] == "iban"] for text, r in zip(texts, rows)]
+    first = ["BE68 5390 0754 7034"]
+    assert found == [first * (i == 7) + [number] for i, (_, number, _) in enumerate(cases)] + [[], []]
+    masked = personal_data.mask_personal_data(table(spark, texts[:3])).orderBy("doc_id").collect()
+    assert [r["text"] for r in masked] == ["[IBAN] BIC GEBABEBB", "[IBAN] EUR", "to [IBAN] BIC"]
+
+
 def test_mix_meets_targets(spark, texts):
     docs = table(spark, texts * 8)
     placed, slots, uses = mixing.draw(docs)
