@@ -16,10 +16,14 @@ from jacquard.sources.tables import WorkDir, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text. Documents without any,
-    that is without letters, go."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Set ``lang`` to the language found in the text. Documents without letters
+    go. Where no document has a language to learn from, ``lang`` stays as it is."""
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(language.has_letters(F.col("text")))
+    # Only texts without letters score 0; "und" may also be a label that was learnt.
+    found = language.identify(docs, model).where("score > 0")
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -173,6 +173,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     return docs.mapInArrow(_predictions(model, text_col), schema)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether ``identify`` can find a language in a text: it has a letter, or a
+    number sign that is not a digit. Null texts have none."""
+    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """The quarter of documents that training leaves out."""
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
