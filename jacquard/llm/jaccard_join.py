@@ -1,4 +1,4 @@
-"""Exact Jaccard self-join of long texts, as a recursive metric-space join.
+"""Exact Jaccard self-join of long texts, as a metric-space join.
 
 Jaccard distance is a metric, but over whole word sets nearly all documents
 lie at distance 1 from each other, so cells around whole documents would
