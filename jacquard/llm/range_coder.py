@@ -2,8 +2,8 @@
 
 A block predicts its next id from what it has coded so far. The id that last
 followed the previous two ids (order 2), the one that last followed the
-previous id (order 1) and the frequencies of ids (order 0) share one
-probability range; how often orders 2 and 1 were right with counts like the
+previous id (order 1) and the frequencies of ids (order 0; from id 768 up, of
+each 256 neighbouring ids together) share one probability range; how often orders 2 and 1 were right with counts like the
 present ones sets their shares. A carry-less range coder turns the ranges into
 16-bit words. Each block starts from the same state and carries its length and
 a CRC-32, so it can be read, and checked, alone.
