@@ -7,8 +7,8 @@ nearest to the predicted bits, each bit weighted by how reliable its classifier
 was; a few wrong bits still lead to the right codeword. Two codewords nearly
 equally near mark the text as ambiguous.
 
-Classifiers are fitted on at most ``SAMPLE`` labelled texts, shared evenly among
-the languages; prediction reads every text whole."""
+Classifiers are fitted on at most ``SAMPLE`` different labelled texts, shared evenly
+among the languages; prediction reads every text whole."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ from jacquard.llm.wordhash import text_slices
 from jacquard.operators.ranking import top_k
 from jacquard.sources.tables import read_table
 
-#: Labelled texts that the classifiers are fitted on, at most.
+#: Different labelled texts that the classifiers are fitted on, at most.
 SAMPLE = 2_000
 #: Weights of a classifier; n-grams share them by hash.
 FEATURES = 1 << 13
@@ -97,18 +97,19 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from up to ``SAMPLE`` rows with a language and a text, those of
-    each language whose texts have the lowest hashes."""
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
-                           F.pmod(F.xxhash64(F.col(text_col)), F.lit(PLACES)).alias("place"))
-    rows = rows.where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    """Learn from up to ``SAMPLE`` texts with a language, those of each language
+    with the lowest hashes. Copies count once, so that texts copied often neither
+    fill the sample nor keep others out of it."""
+    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("hash"))
+    rows = rows.where("lang is not null and text is not null").withColumn("place", F.pmod("hash", F.lit(PLACES)))
+    counts = {r["lang"]: r["texts"] for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("texts")).collect()}
     languages = sorted(counts)
     each = max(1, SAMPLE // max(len(languages), 1))
     if languages:
         # Only the lowest places can be in the sample; four times as many as needed leave room for chance.
         limits = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(PLACES, 4 * each * PLACES // counts[lang] + 1))])
         rows = rows.where(F.col("place") < limits[F.col("lang")])
+    rows = rows.dropDuplicates(["lang", "hash"])
     sample = top_k(rows, ["lang"], [F.col("place"), F.col("text")], each).select("lang", "text")
     sample = sample.mapInArrow(_profiles, "lang string, profile binary").toArrow() if languages else None
     code = codewords(len(languages))

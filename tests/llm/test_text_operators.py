@@ -210,6 +210,23 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark, monkeypatch):
+    draw = random.Random(7)
+    parts = {"x": ["ka", "lo", "mi"], "y": ["eau", "ou", "tre"]}
+
+    def texts(lang, n):
+        return [" ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(30)) for _ in range(n)]
+    monkeypatch.setattr(language, "SAMPLE", 80)
+    # Three texts of x hold nearly all rows. They are made up in the words of y, so a
+    # model that has seen little else takes x for y.
+    rows = [(t, "x", 1) for t in texts("x", 60)] + [(t, "x", 40000) for t in texts("y", 3)] + [(t, "y", 1) for t in texts("y", 60)]
+    labelled = spark.createDataFrame(rows, "text string, lang string, copies int")
+    labelled = labelled.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    model = language.fit(labelled)
+    fresh = spark.createDataFrame([(t, lang) for lang in parts for t in texts(lang, 40)], "text string, lang string")
+    assert [tuple(r) for r in language.identify(fresh, model).where("lang_pred <> lang").select("lang", "lang_pred").collect()] == []
+
+
 def test_codewords_differ_in_many_bits():
     for n in (2, 3, 4, 5, 12, 30):
         code = language.codewords(n)
