@@ -13,12 +13,12 @@ among the languages; prediction reads every text whole."""
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,7 +38,7 @@ STEPS, LEARNING_RATE, DECAY = 150, 2.0, 1e-4
 CLEAR = 0.6
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # One value for all ASCII characters that are not letters; A-Z count as a-z.
 _FOLD = np.where(np.isin(np.arange(256), np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8)), np.arange(256) + 32, np.arange(256))
 _FOLD = np.where((np.arange(256) < 128) & ~np.isin(_FOLD, np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8)), 32, _FOLD).astype(np.uint32)
@@ -175,9 +175,9 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
 
 def has_letters(text: Column) -> Column:
-    """Whether ``identify`` can find a language in a text: it has a letter, or a
-    number sign that is not a digit. Null texts have none."""
-    return F.coalesce(text.rlike(r"[\p{L}\p{Nl}\p{No}]"), F.lit(False))
+    """Whether ``identify`` can find a language in a text: it has a letter. Null
+    texts have none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

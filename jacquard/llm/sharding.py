@@ -1,8 +1,8 @@
 """Sharding by vector bin packing: shards even in bytes, words and rows at once.
 
 Equal texts form a group and stay together, so that a later pass over a shard
-sees all copies. Groups so large that they would fill a good part of a shard are
-split by a hash of the document id. Each group is a vector (bytes, words, rows)
+sees all copies. Only groups larger than a shard are split, by a hash of the
+document id. Each group is a vector (bytes, words, rows)
 and goes to the shard whose residual capacity has the highest dot product with
 it, largest groups first.
 
@@ -27,8 +27,6 @@ from jacquard.sources.tables import WorkDir, read_table
 
 #: Groups that one task packs, and the most tasks that pack.
 TASK_GROUPS, MOST_TASKS = 50_000, 4_096
-#: A group of copies larger than this part of a shard is split.
-SPLIT = 2
 #: How much bytes, words and rows count; even bytes matter most, as they set the time that reading a shard takes.
 IMPORTANCE = np.array([20.0, 1.0, 1.0])
 #: Bytes that a row takes besides its text.
@@ -80,8 +78,8 @@ def shard(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: s
     total = rows.agg(*sums).first()
     if not total["rows"]:
         return rows.select(F.col("doc").alias(id_col), "size", "text_crc32", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    # No more than 2 * SPLIT * shards groups can be this large.
-    part = F.greatest(F.col("bytes") / F.lit(total["bytes"]), F.col("rows") / F.lit(total["rows"])) * (SPLIT * shards)
+    # No more than 2 * shards groups can be this large.
+    part = F.greatest(F.col("bytes") / F.lit(total["bytes"]), F.col("rows") / F.lit(total["rows"])) * shards
     large = rows.groupBy(*key).agg(*sums).where((part > 1) & (F.col("rows") > 1)).select(*key, F.ceil(part).alias("splits"))
     rows = rows.join(F.broadcast(large), key, "left").withColumn(
         "split", F.coalesce(F.pmod(F.xxhash64("doc"), F.col("splits")), F.lit(0))).drop("splits")

@@ -17,6 +17,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: New words encoded at a time; the library's results take far more room than the ids.
+WORDS = 8_192
+
+
 class _Words(dict):
     """Numbers words in the order in which they are first asked for."""
 
@@ -30,23 +34,37 @@ class TextEncoder:
     and with their names taken as ordinary text.
 
     ``spaces_count`` says that white space gets ids too (byte-level models);
-    otherwise the tokenizer drops it. Up to ``most_words`` words are remembered;
-    beyond that the memory starts anew, which changes only the speed."""
+    otherwise the tokenizer drops it. Beyond ``most_words`` remembered words those
+    not met again are forgotten, which bounds the memory that idle processes keep
+    and changes only the speed."""
 
-    def __init__(self, path: str, spaces_count: bool, most_words: int = 800_000):
+    def __init__(self, path: str, spaces_count: bool, most_words: int = 150_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.spaces_count, self.most_words = spaces_count, most_words
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = _Words()
         self._ids, self._used = np.zeros(1 << 16, np.uint32), 0
         self._ends = np.zeros(1, np.int64)
-        self._open = np.zeros(0, bool)
+        self._open, self._again = np.zeros(0, bool), np.zeros(0, bool)
+
+    def _forget(self) -> None:
+        """Keep the words met again since the last call, unless they are too many."""
+        kept = np.flatnonzero(self._again)
+        kept = kept if len(kept) <= self.most_words // 2 else kept[:0]
+        ids, ends = self._ids_of(kept)
+        names = list(self._words)
+        self._words = _Words((names[i], number) for number, i in enumerate(kept))
+        self._ids, self._used, self._ends = ids, len(ids), ends
+        self._open, self._again = self._open[kept], np.zeros(len(kept), bool)
+
+    def _ids_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words with these numbers, and where each word's ids end, from 0."""
+        lengths = self._ends[numbers + 1] - self._ends[numbers]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        return self._ids[np.repeat(self._ends[numbers] - ends[:-1], lengths) + np.arange(ends[-1])], ends
 
     def _learn(self) -> None:
         """Encode the words numbered since the last call."""
@@ -54,8 +72,10 @@ class TextEncoder:
         new = list(self._words)[known:] if known else list(self._words)
         if not new:
             return
-        before = " " if self.spaces_count else ""
-        coded = [x.ids for x in self.tokenizer.encode_batch_fast([before + w for w in new], add_special_tokens=False)]
+        before, coded = " " if self.spaces_count else "", []
+        for at in range(0, len(new), WORDS):
+            some = [before + w for w in new[at:at + WORDS]]
+            coded += [x.ids for x in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         total = int(lengths.sum())
         if self._used + total > len(self._ids):
@@ -65,6 +85,7 @@ class TextEncoder:
         self._used += total
         # White space before a space belongs to one run with it, which no word boundary cuts.
         self._open = np.concatenate((self._open, np.fromiter((not w or w[-1].isspace() for w in new), bool, len(new))))
+        self._again = np.concatenate((self._again, np.zeros(len(new), bool)))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's ids begin (one
@@ -83,6 +104,7 @@ class TextEncoder:
                     words, heads[i] = [], self.tokenizer.encode(text, add_special_tokens=False).ids
             numbers.append(np.fromiter(map(self._words.__getitem__, words), np.int64, len(words)))
             parts[i + 1] = len(words)
+        known = len(self._again)
         self._learn()
         if self.spaces_count:
             for i, own in enumerate(numbers):
@@ -90,9 +112,8 @@ class TextEncoder:
                     numbers[i], parts[i + 1] = own[:0], 0
                     heads[i] = self.tokenizer.encode(texts[i], add_special_tokens=False).ids
         flat = np.concatenate(numbers) if numbers else np.zeros(0, np.int64)
-        lengths = self._ends[flat + 1] - self._ends[flat]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = self._ids[np.repeat(self._ends[flat] - ends[:-1], lengths) + np.arange(ends[-1])]
+        self._again[flat[flat < known]] = True
+        ids, ends = self._ids_of(flat)
         starts = ends[np.cumsum(parts)]
         if not heads:
             return ids, starts

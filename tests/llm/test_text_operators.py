@@ -91,6 +91,15 @@ def test_encoder_agrees_with_whole_texts(texts, name, spaces):
         assert ids[starts[i]:starts[i + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_forgets_rare_words(texts):
+    path = tokenizer_file("word_bpe_49k.json")
+    small, large = TextEncoder(path, False, most_words=300), TextEncoder(path, False)
+    for i in range(0, len(texts), 5):
+        for got, want in zip(small.encode(texts[i:i + 5]), large.encode(texts[i:i + 5])):
+            assert got.tolist() == want.tolist()
+    assert len(small._words) < len(large._words)
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, [65535, 3] * 4096, range(20000)])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids, np.uint32)
@@ -200,12 +209,13 @@ def test_languages(spark):
     parts = {"x": ["ka", "lo", "mi"], "y": ["eau", "ou", "tre"], "z": ["sch", "ung", "ei"]}
     rows = [(i, " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(30)), lang)
             for i, lang in enumerate(draw.choices(list(parts), k=240))]
-    odd = [(1000, None, "x"), (1001, "", None), (1002, "12 .. 34", "y"), (1003, "kalomi " * 9, None)]
+    odd = [(1000, None, "x"), (1001, "", None), (1002, "12 .. 34", "y"), (1003, "kalomi " * 9, None),
+                  (1004, "½ ² Ⅷ", "x")]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
     model = language.fit(docs.where(~language.held_out()))
     got = {r["doc_id"]: r for r in language.identify(docs, model).collect()}
     assert all(got[i]["lang_pred"] == lang and 0 <= got[i]["score"] <= 1 for i, _, lang in rows)
-    assert [got[i]["lang_pred"] for i in range(1000, 1004)] == ["und", "und", "und", "x"]
+    assert [got[i]["lang_pred"] for i in range(1000, 1005)] == ["und", "und", "und", "x", "und"]
     nothing = language.fit(docs.where("false"))
     assert {r["lang_pred"] for r in language.identify(docs, nothing).collect()} == {"und"}
 
@@ -268,6 +278,13 @@ def test_shards_are_even_and_hold_copies_together(spark, texts):
     assert (copies == 1).all()
 
 
+def test_small_groups_of_copies_stay_whole(spark):
+    # 16 of 1,000 rows are alike: less than a shard of 25 rows.
+    docs = table(spark, [None] * 16 + [f"text {i} " * 40 for i in range(984)])
+    got = sharding.shard(docs, shards=40).where("doc_id < 16")
+    assert got.select("shard").distinct().count() == 1
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["a"]).where("false")
     words = tokenizer_file("word_bpe_49k.json")
