@@ -33,6 +33,8 @@ SAMPLE = 2_000
 FEATURES = 1 << 13
 #: Values of the hash that orders texts for the sample.
 PLACES = 1 << 40
+#: Texts of the sample that a step reads at a time.
+PART = 250
 STEPS, LEARNING_RATE, DECAY = 150, 2.0, 1e-4
 #: Scores below this mark a text as ambiguous.
 CLEAR = 0.6
@@ -116,24 +118,32 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     bits = code.shape[1]
     weights, bias, reliability = np.zeros((FEATURES, bits), np.float32), np.zeros(bits, np.float32), np.ones(bits)
     if bits:
-        # The sample is the largest thing the driver holds: one copy of it, changed in place.
+        # The sample is the largest thing the driver holds: one copy of it, in half precision
+        # and changed in place. Steps read it in parts.
         order = np.argsort(sample.column("lang").to_numpy().astype(str), kind="stable")
         own = np.searchsorted(languages, sample.column("lang").to_numpy().astype(str)[order])
-        x = np.empty((len(order), FEATURES), np.float32)
+        x = np.empty((len(order), FEATURES), np.float16)
         for i, row in enumerate(order):
             x[i] = np.frombuffer(sample.column("profile")[int(row)].as_py(), np.float16)
         del sample
-        centre = x.mean(axis=0)
-        x -= centre
-        spread = np.sqrt(np.einsum("ij,ij->j", x, x) / len(x)) + np.float32(1e-5)
-        x /= spread * np.float32(np.sqrt(FEATURES))
+        parts = [x[i:i + PART] for i in range(0, len(x), PART)]
+        centre = x.mean(axis=0, dtype=np.float32)
+        spread = np.sqrt(sum(np.square(p - centre).sum(axis=0) for p in parts) / len(x)) + np.float32(1e-5)
+        for p in parts:
+            p[:] = (p - centre) / (spread * np.float32(np.sqrt(FEATURES)))
         target = code[own].astype(np.float32)
         share = 1 / np.maximum(np.bincount(own, minlength=len(languages)), 1)[own][:, None] / len(languages)
         for _ in range(STEPS):
-            error = (1 / (1 + np.exp(-(x @ weights + bias))) - target) * share
-            weights -= LEARNING_RATE * 4 * (x.T @ error + DECAY * weights)
-            bias -= LEARNING_RATE * error.sum(axis=0)
-        right = ((x @ weights + bias > 0) == (target > 0.5)).mean(axis=0)
+            slope, shift = DECAY * weights, np.zeros_like(bias)
+            for i, p in enumerate(parts):
+                own, p = slice(i * PART, i * PART + len(p)), p.astype(np.float32)
+                error = (1 / (1 + np.exp(-(p @ weights + bias))) - target[own]) * share[own]
+                slope += p.T @ error
+                shift += error.sum(axis=0)
+            weights -= LEARNING_RATE * 4 * slope
+            bias -= LEARNING_RATE * shift
+        margins = np.concatenate([p.astype(np.float32) @ weights + bias for p in parts])
+        right = ((margins > 0) == (target > 0.5)).mean(axis=0)
         reliability = np.log(np.clip(right, 0.55, 0.999) / (1 - np.clip(right, 0.55, 0.999)))
         reliability /= reliability.mean()
         weights = weights / spread[:, None] / np.float32(np.sqrt(FEATURES))

@@ -38,7 +38,7 @@ class TextEncoder:
     not met again are forgotten, which bounds the memory that idle processes keep
     and changes only the speed."""
 
-    def __init__(self, path: str, spaces_count: bool, most_words: int = 150_000):
+    def __init__(self, path: str, spaces_count: bool, most_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -51,9 +51,8 @@ class TextEncoder:
         self._open, self._again = np.zeros(0, bool), np.zeros(0, bool)
 
     def _forget(self) -> None:
-        """Keep the words met again since the last call, unless they are too many."""
-        kept = np.flatnonzero(self._again)
-        kept = kept if len(kept) <= self.most_words // 2 else kept[:0]
+        """Keep the words met again since the last call, the oldest where they are too many."""
+        kept = np.flatnonzero(self._again)[:self.most_words * 3 // 4]
         ids, ends = self._ids_of(kept)
         names = list(self._words)
         self._words = _Words((names[i], number) for number, i in enumerate(kept))
