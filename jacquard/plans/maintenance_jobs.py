@@ -9,8 +9,9 @@ from jacquard.functions.similarity import jaccard, set_overlap
 from jacquard.functions.text import distinct_tokens
 from jacquard.operators.merge import CurrentRecords, PrefixPostings, UpdatableIndex
 from jacquard.operators.search import prepare_requests
+from jacquard.operators.snapshots import IndexSnapshots
 from jacquard.plans.common import HOME_PAGE_KINDS, output_dir, persist
-from jacquard.sources.records import RECORD_COLUMNS
+from jacquard.sources.records import RECORD_COLUMNS, corpus
 from jacquard.sources.tables import read_table
 
 CURRENT_COLUMNS = ("rec_id", "rec_key", "kind", "venue", "year", "title", "authors", "modified_at")
@@ -72,6 +73,20 @@ def search_updated_index(spark: SparkSession, folder: str, cutoff: str = "2025-0
     return before.join(after.withColumnRenamed("similarity", "sim_after"), ["request_id", "rec_id"], "full")
 
 
+def index_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish a snapshot of the prefix index (τ 0.6, all kinds) for each calendar year
+    (UTC) of deliveries, of all records delivered up to its end, and list what each
+    changes: ``(snapshot_year, sig, rec_id, change)``. With ``out``, snapshots that are
+    there already stay as they are, and only later years are added."""
+    deliveries = read_table(spark, folder, "bib_records").select("rec_id", "kind", "title", "modified_at", "delivered_at")
+    day = F.floor(F.col("delivered_at").cast("long") / 86_400).cast("int")
+    dated = deliveries.withColumn("year", F.year(F.date_add(F.lit("1970-01-01").cast("date"), day)))
+    snapshots = IndexSnapshots(spark, output_dir(spark, "index-snapshots", out))
+    for (year,) in dated.select("year").distinct().orderBy("year").collect():
+        snapshots.publish(str(year), corpus(dated.where(F.col("year") <= year)).select("rec_id", "text"))
+    return snapshots.changes().withColumn("snapshot", F.col("snapshot").cast("int")).withColumnRenamed("snapshot", "snapshot_year")
+
+
 def title_version_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """How much each re-delivered record's title changed between consecutive
     distinct versions (ordered by modified_at, delivered_at, then title with

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jacquard.operators.ranking import number_within_groups
+
 # Columns of a record delivery, in table order.
 RECORD_COLUMNS = (
     "rec_id", "rec_key", "kind", "venue", "year", "title", "authors",
@@ -56,13 +58,12 @@ def corpus(records: DataFrame, exclude_kinds: tuple[str, ...] = ()) -> DataFrame
 def read_text_corpus(spark, path: str, partitions: int | None = None) -> DataFrame:
     """Read one record per line from text files into ``(rec_id, text)``.
 
-    Plain text carries no ids. Each line gets ``monotonically_increasing_id``
-    right after the scan, before any shuffle, so ids are unique without a
-    grouping step and repeat for the same files and split size. Identical
-    lines stay separate records."""
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("rec_id"), F.col("value").alias("text")
-    )
+    Plain text carries no ids. A line's id is a 64-bit hash of its text and its
+    number among equal lines, so it depends neither on the order of lines nor on how
+    files are split, and identical lines stay separate records. Two of a billion
+    different lines share an id with a chance of 3%."""
+    lines = number_within_groups(spark.read.text(path), ["value"], [F.col("value")], "copy")
+    lines = lines.select(F.xxhash64("value", "copy").alias("rec_id"), F.col("value").alias("text"))
     if partitions:
         lines = lines.repartition(partitions, "rec_id")
     return lines
