@@ -12,6 +12,8 @@ not become part of them."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,10 @@ RAISE = {
 LOWER = {"ip": r"\b(?:version|release|section|chapter)\b", "card": r"\b(?:isbn|serial|order|invoice)\b"}
 #: Characters before a span that are searched for those words, and what a word adds or takes.
 CONTEXT, ADJUST = 40, 0.2
+#: Matches whose spans gather in one list, and code points of the blocks that masking cuts texts into.
+RUN, BLOCK = 512, 1024
+
+_SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 _BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
@@ -91,48 +97,73 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _collect(items: Column, state: Column, out_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """All that ``step`` gives for the items in order. It gets the state and an
+    item and returns the next state and an array of results.
+
+    Appending copies a list, so results gather in lists for ``RUN`` items each,
+    which are joined at the end: long texts take nearly linear time."""
+    none, lists = F.array().cast(f"array<{out_type}>"), F.array().cast(f"array<array<{out_type}>>")
+
+    def one(done: Column, item: Column) -> Column:
+        after, results = step(done["state"], item)
+        return F.struct(after.alias("state"), F.concat(done["out"], results).alias("out"))
+
+    def run(done: Column, part: Column) -> Column:
+        first = F.struct(done["state"].alias("state"), none.alias("out"))
+        return _with(F.aggregate(part, first, one), lambda r: F.struct(
+            r["state"].alias("state"), F.concat(done["out"], F.array(r["out"])).alias("out")))
+    runs = _with(items, lambda x: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(x) / RUN).cast("int")), lambda i: F.slice(x, i * RUN + 1, F.lit(RUN))))
+    return F.flatten(F.aggregate(runs, F.struct(state.alias("state"), lists.alias("out")), run)["out"])
+
+
 def _spans_of(kind: str, text: Column) -> Column:
     """Valid spans of one kind, in code points. The pieces between matches
     tell where the matches lie."""
     pattern, ahead = PATTERNS[kind], kind == "iban"
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(int(ahead)))
-    between = F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<start:int,end:int,found:string>>")
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["between"])
-        end = start + F.length(piece["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"))
-        return F.struct((start + 4 if ahead else end).alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-    pairs = F.zip_with(found, between, lambda f, b: F.struct(f.alias("found"), b.alias("between")))
+    pairs = F.zip_with(found, F.split(text, pattern, -1), lambda f, b: F.struct(f.alias("found"), b.alias("between")))
     pairs = F.filter(pairs, lambda x: x["found"].isNotNull())
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
-    spans = F.filter(spans, lambda s: _valid(kind, s["found"]))
     rank = list(PATTERNS).index(kind)
 
-    def scored(s: Column) -> Column:
-        low = F.greatest(s["start"] - CONTEXT, F.lit(0))
-        near = F.lower(F.substring(text, low + 1, s["start"] - low))
+    def last(*parts: Column) -> Column:
+        return F.substring(F.concat(*parts), -CONTEXT, CONTEXT)
+
+    def step(state: Column, piece: Column) -> tuple[Column, Column]:
+        start, match = state["at"] + F.length(piece["between"]), piece["found"]
+        passed = F.substring(match, 1, 4) if ahead else match
+        near = F.lower(last(state["near"], piece["between"]))
         score = F.lit(SCORES[kind]) + F.when(near.rlike(RAISE[kind]), ADJUST).otherwise(0.0)
         if kind in LOWER:
             score = score - F.when(near.rlike(LOWER[kind]), ADJUST).otherwise(0.0)
-        return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"),
+        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"),
                         F.lit(kind).alias("kind"), F.round(F.least(score, F.lit(1.0)), 2).alias("score"))
-    spans = F.transform(spans, scored)
+        after = F.struct((start + F.length(passed)).alias("at"), last(state["near"], piece["between"], passed).alias("near"))
+        return after, F.when(_valid(kind, match), F.array(span)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    spans = _collect(pairs, F.struct(F.lit(0).alias("at"), F.lit("").alias("near")), _SPAN, step)
     if kind in _NEEDS:
-        empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
-        spans = F.when(F.contains(text, F.lit(_NEEDS[kind])), spans).otherwise(empty)
+        spans = F.when(F.contains(text, F.lit(_NEEDS[kind])), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
     return spans
 
 
+def _all_spans(text: Column) -> Column:
+    text = F.coalesce(text, F.lit(""))
+    return F.array_sort(F.concat(*[_spans_of(kind, text) for kind in PATTERNS]))
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "pii_spans") -> DataFrame:
     """``docs`` with an array of ``(start, rank, end, kind, score)`` for each
     row, by start and then kind. Positions count code points from 0, the end is
     exclusive. Spans of different kinds may overlap, and so may account numbers
     that are both valid; other spans of one kind do not.
     Null and empty texts have no spans. A column named ``spans_col`` is replaced."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.withColumn(spans_col, F.array_sort(F.concat(*[_spans_of(k, text) for k in PATTERNS])))
+    return docs.withColumn(spans_col, _all_spans(F.col(text_col)))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = 0.0) -> DataFrame:
@@ -140,18 +171,30 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", min_score: float
     its kind in brackets, such as ``[EMAIL]``. Of overlapping spans the first
     is named and all are removed. Null texts stay null, texts without spans as
     they are."""
-    text, spans = F.col(text_col), F.filter("_spans", lambda s: s["score"] >= min_score)
-
-    def add(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        out = F.when(fresh, F.concat(done["out"], F.array(before, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate(spans, start, add, lambda d: F.concat(
-        F.array_join(d["out"], ""), F.substring(text, d["at"] + 1, F.length(text))))
-    found = find_personal_data(docs, text_col, "_spans")
-    return found.withColumn(text_col, F.when(F.size(spans) > 0, masked).otherwise(text)).drop("_spans")
+    text = F.col(text_col)
+
+    def between(blocks: Column, low: Column, high: Column) -> Column:
+        """Code points ``low`` to ``high`` of a text cut into blocks."""
+        first, last = F.floor(low / BLOCK).cast("int"), F.floor(high / BLOCK).cast("int")
+        head, tail = F.coalesce(F.get(blocks, first), F.lit("")), F.coalesce(F.get(blocks, last), F.lit(""))
+        return F.when(first == last, F.substring(head, low % BLOCK + 1, high - low)).otherwise(F.concat(
+            F.substring(head, low % BLOCK + 1, F.lit(BLOCK)),
+            F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+            F.substring(tail, F.lit(1), high % BLOCK)))
+
+    def masked(spans: Column, blocks: Column) -> Column:
+        def step(at: Column, s: Column) -> tuple[Column, Column]:
+            name = F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            parts = F.when(s["start"] >= at, F.array(between(blocks, at, s["start"]), name))
+            return F.greatest(at, s["end"]), parts.otherwise(F.array().cast("array<string>"))
+        # A last span without a kind brings the text after all others.
+        rest = F.struct(F.length(text).alias("start"), F.lit(0).alias("rank"), F.length(text).alias("end"),
+                        F.lit(None).cast("string").alias("kind"), F.lit(1.0).alias("score"))
+        return F.array_join(_collect(F.concat(spans, F.array(rest)), F.lit(0), "string", step), "")
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    chosen = F.filter(_all_spans(text), lambda s: s["score"] >= min_score)
+    return docs.withColumn(text_col, _with(chosen, lambda spans: F.when(F.size(spans) == 0, text).otherwise(
+        _with(blocks, lambda b: masked(spans, b)))))
 
 
 def _listed(spans: Column) -> Column:

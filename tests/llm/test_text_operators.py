@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -187,6 +188,58 @@ def test_account_numbers_beside_capitals(spark):
     assert [r["text"] for r in masked] == ["[IBAN] BIC GEBABEBB", "[IBAN] EUR", "to [IBAN] BIC"]
 
 
+def plain_spans(text):
+    """Spans of the common kinds by plain regular expressions."""
+    def digits(found):
+        return [int(c) for c in found if c in "0123456789"]
+
+    def luhn(found):
+        return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits(found)))) % 10 == 0
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda f: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda f: all(int(p) <= 255 for p in f.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda f: 12 <= len(digits(f)) <= 19 and luhn(f)),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda f: 9 <= len(digits(f)) <= 15)]
+    return sorted((m.start(), i, m.end(), kind) for i, (kind, pattern, valid) in enumerate(kinds)
+                  for m in re.finditer(pattern, text) if valid(m.group()))
+
+
+def test_personal_data_equals_plain_patterns(spark, tmp_path):
+    # Made-up contact data strung together at random.
+    draw = random.Random(8)
+    bits = ["ann@mail.example", "10.0.0.7", "999.1.1.1", "4111 1111 1111 1111", "+44 (20) 7946-0958", "é", "\U0001d4b3", "17", "call",
+            ".", "@", "-", "+", "card", "\n", "4111-1111-1111-1112", "b.c@d-e.fg.h"]
+    texts = ["".join(draw.choice(bits) + draw.choice(["", " ", ", "]) for _ in range(n)) for n in [3, 20, 90] * 15 + [4000]]
+    spark.createDataFrame(list(enumerate(texts + [None, ""])), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.personal_data_of_documents(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert len(rows) == len(texts) + 2
+    for text, row in zip(texts + ["", ""], rows):
+        spans = plain_spans(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        for kind in personal_data.BASE_KINDS:
+            assert row[f"n_{kind}"] == sum(s[3] == kind for s in spans)
+    found = {r[0]: r[1] for r in personal_data.find_personal_data(spark.read.parquet(f"{tmp_path}/documents.parquet")).select(
+        "doc_id", "pii_spans").collect()}
+    masked = personal_data.mask_personal_data(spark.read.parquet(f"{tmp_path}/documents.parquet")).collect()
+    for doc_id, text in masked:
+        out, at = [], 0
+        for s in found[doc_id]:
+            if s["start"] >= at:
+                out += [texts[doc_id][at:s["start"]], f"[{s['kind'].upper()}]"]
+            at = max(at, s["end"])
+        assert text == (None if doc_id == len(texts) else "".join(out) + (texts + [None, ""])[doc_id][at:])
+
+
+def test_long_tables_of_numbers_take_linear_time(spark):
+    # Made-up numbers and addresses, some hundred KB each.
+    docs = table(spark, ["17, 4.5; " * 60_000, "a@b.cd, " * 40_000]).withColumn("_spans", F.lit(1))
+    began = time.monotonic()
+    masked = personal_data.mask_personal_data(docs).orderBy("doc_id").collect()
+    assert time.monotonic() - began < 60
+    assert masked[0]["text"] == "17, 4.5; " * 60_000 and masked[1]["text"] == "[EMAIL], " * 40_000
+    assert masked[0]["_spans"] == 1
+
+
 def test_mix_meets_targets(spark, texts):
     docs = table(spark, texts * 8)
     placed, slots, uses = mixing.draw(docs)
