@@ -87,7 +87,9 @@ def draw(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
                             F.round(F.col("target") / BLOCK_WORDS).cast("long").alias("n")).where("n > 0")
     chunks = wanted.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / CHUNK))))
     last = F.least(F.col("n"), (F.col("chunk") + 1) * CHUNK) - 1
-    slots = chunks.repartition("number", "chunk").withColumn("slot", F.explode(F.sequence(F.col("chunk") * CHUNK, last)))
+    # A given number of partitions keeps the small chunks from being merged into one task before they grow.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = chunks.repartition(tasks, "number", "chunk").withColumn("slot", F.explode(F.sequence(F.col("chunk") * CHUNK, last)))
     slots = slots.select(F.pmod(F.xxhash64("number", "slot", F.lit(7)), F.lit(shards)).cast("int").alias("shard"), "number", "slot",
                          _permuted(F.col("slot"), F.col("blocks"), F.col("number")).alias("block"))
 
@@ -108,18 +110,19 @@ def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     which it takes nothing go. A text taken whole once stays as it is. Ids are
     unique."""
     _, _, uses = draw(docs, id_col, text_col, source_col)
-    taken = uses.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "words", "times"))).alias("_taken"))
+    taken = uses.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "words", "times"))).alias("taken"))
+    # The caller's columns travel in one struct, so their names cannot meet those used here.
     words = F.regexp_extract_all(text_col, F.lit(_WORD + r"[ \t-\r]*+"), F.lit(0))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc"), words.alias("words")).join(taken, "doc")
 
     def part(times: int) -> Column:
-        chosen = F.filter("_taken", lambda b: b["times"] >= times)
+        chosen = F.filter("taken", lambda b: b["times"] >= times)
         length = F.aggregate(chosen, F.lit(0).cast("long"), lambda n, b: n + b["words"])
         text = F.array_join(F.flatten(F.transform(
-            chosen, lambda b: F.slice("_words", (b["first"] + 1).cast("int"), b["words"].cast("int")))), "")
-        return F.when(length == F.size("_words"), F.col(text_col)).when(length > 0, text)
-    rows = docs.join(taken.withColumnRenamed("doc", "_doc"), F.col(id_col) == F.col("_doc")).withColumn("_words", words)
+            chosen, lambda b: F.slice("words", (b["first"] + 1).cast("int"), b["words"].cast("int")))), "")
+        return F.when(length == F.size("words"), F.col("row")[text_col]).when(length > 0, text)
     mixed = F.concat_ws("\n", *[part(i + 1) for i in range(MOST_USES)])
-    return rows.withColumn(text_col, mixed).select(*docs.columns)
+    return rows.select(*[(mixed if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:
