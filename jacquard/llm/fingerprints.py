@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jacquard.llm.wordhash import mix
+from jacquard.operators.ranking import number_within_groups
 from jacquard.sources.tables import read_table
 
 WINDOW, REACH = 16, 8
@@ -134,8 +135,8 @@ def fingerprint(text: Column) -> Column:
     return F.pandas_udf(lambda texts: texts.map(lambda t: as_text(filters(t or ""))), "string")(text)
 
 
-#: Documents that are compared in one group, about, and the most groups.
-GROUP_DOCS, MOST_GROUPS = 500, 10_000
+#: Documents that are compared in one group.
+GROUP_DOCS = 500
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -163,20 +164,13 @@ def compare_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     integers without repeats; other columns are ignored. An empty table gives an
     empty result."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    span = rows.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).first()
-    groups = max(1, min(MOST_GROUPS, span["n"] // GROUP_DOCS))
-    # Cut the ids into groups; each group also gets the document that follows its last.
-    cuts = rows.agg(F.percentile_approx("id", [i / groups for i in range(groups)], 100_000)).first()[0] or [0]
-    cuts = np.unique(np.array([span["low"] or 0, *cuts], np.int64))
-
-    @F.pandas_udf("array<int>")
-    def groups_of(ids: pd.Series) -> pd.Series:
-        at = np.searchsorted(cuts, ids.to_numpy(), "right") - 1
-        first = cuts[at] == ids.to_numpy()
-        return pd.Series([[int(g), int(g - 1) % len(cuts)] if f else [int(g)] for g, f in zip(at, first)])
-
-    dealt = rows.select("id", "text", F.posexplode(groups_of("id")).alias("copy", "group"))
-    # The copy for the group before stands after that group's documents, also where it is the first of all.
+    # Numbered ids cut the table into groups of a fixed size, however many there are. The first
+    # document of a group also ends the group before; the first of all ends the last group.
+    numbers = number_within_groups(rows.select("id"), [], [F.col("id")], "place", start=0)
+    last = F.lit((max(rows.count(), 1) - 1) // GROUP_DOCS)
+    own = F.floor(F.col("place") / GROUP_DOCS)
+    groups = F.when(F.col("place") % GROUP_DOCS == 0, F.array(own, F.when(own == 0, last).otherwise(own - 1))).otherwise(F.array(own))
+    dealt = rows.join(numbers, "id").select("id", "text", F.posexplode(groups).alias("copy", "group"))
     return dealt.groupBy("group").applyInPandas(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                   "near_edited double, near_next double").withColumnRenamed("doc_id", id_col)

@@ -255,6 +255,9 @@ def test_mix_meets_targets(spark, texts):
     assert abs(sum({r["number"]: r["target"] for r in rows.values()}.values()) - 1.5 * total) < 1
     mixed = {r["doc_id"]: r["text"] for r in mixing.mix_texts(docs).collect()}
     assert {d: len(WORD.findall(t)) for d, t in mixed.items()} == taken
+    clashing = docs.select("*", *[F.lit(c).alias(c) for c in ("doc", "words", "taken", "row", "_doc", "_words")])
+    assert {(r["doc_id"], r["text"], r["doc"], r["words"], r["taken"], r["row"]) for r in mixing.mix_texts(clashing).collect()} == {
+        (d, t, "doc", "words", "taken", "row") for d, t in mixed.items()}
 
 
 def test_languages(spark):
@@ -297,7 +300,9 @@ def test_codewords_differ_in_many_bits():
         assert len(code) == n and (apart >= code.shape[1] / 4 and apart >= 1)
 
 
-def test_fingerprints(spark, texts):
+@pytest.mark.parametrize("group", [500, 7])
+def test_fingerprints(spark, texts, monkeypatch, group):
+    monkeypatch.setattr(fingerprints, "GROUP_DOCS", group)
     got = fingerprints.compare_neighbours(table(spark, texts)).orderBy("doc_id").collect()
     assert len(got) == len(texts)
     for i, row in enumerate(got):
@@ -306,6 +311,8 @@ def test_fingerprints(spark, texts):
         assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest() and row["n_chars"] == len(own)
         assert row["fingerprint"] == fingerprints.as_text(fingerprints.filters(own))
         assert len(own) < 400 or row["near_edited"] > 0.5
+        after = fingerprints.filters(after)
+        assert row["near_next"] == pytest.approx(fingerprints.likeness(fingerprints.filters(own), after))
     long = texts[-1] * 900
     bits = fingerprints.filters(long)
     assert fingerprints.likeness(bits, fingerprints.from_text(fingerprints.as_text(bits))) == 1
