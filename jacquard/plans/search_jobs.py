@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jacquard.operators import search as se
+from jacquard.operators.corrections import correct_queries
 from jacquard.operators.index import build_index, read_index, write_index
 from jacquard.operators.ranking import number_within_groups, top_k
-from jacquard.plans.common import output_dir, stored_tokenized
-from jacquard.sources.tables import read_table
+from jacquard.operators.records import tokenize_records
+from jacquard.operators.signatures import token_frequencies
+from jacquard.plans.common import HOME_PAGE_KINDS, load_tokenized, output_dir, stored_tokenized
+from jacquard.sources.records import title_periods
+from jacquard.sources.tables import WorkDir, read_table
 
 INDEX_TAU = 0.6
 
@@ -192,6 +196,40 @@ def request_filter_report(spark: SparkSession, folder: str) -> DataFrame:
                                       ("token_cands", "prefix_cands", "segment_cands", "matches")])
 
 
+def replay_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, rec_id, title, similarity)``: what each search request
+    found when it was submitted. Only deliveries up to that time count, so later
+    ones never change the answer; ``title`` is the record's title of then.
+
+    Every title that a record ever had is searched once for all requests, and
+    candidates outside their period are dropped before they are scored."""
+    work = WorkDir(spark, "replay")
+    periods = title_periods(read_table(spark, folder, "bib_records")).where(~F.col("kind").isin(*HOME_PAGE_KINDS))
+    periods = work.store("periods", periods.withColumn("version", F.monotonically_increasing_id()))
+    titles = work.store("titles", tokenize_records(periods.select(F.col("version").alias("rec_id"), F.col("title").alias("text"))))
+    asked = read_table(spark, folder, "search_requests").groupBy("request_id").agg(F.min("submitted_at").alias("submitted_at"))
+    queries = se.valid_queries(load_requests(spark, folder))
+    in_period = (F.col("since") <= F.col("submitted_at")) & (F.col("until").isNull() | (F.col("submitted_at") < F.col("until")))
+    found = se.scan_candidates(titles.where("n > 0"), queries).withColumnRenamed("rec_id", "version")
+    found = found.join(asked, "request_id").join(periods.select("version", "since", "until"), "version").where(in_period)
+    matches = se.verify_matches(found.select("request_id", F.col("version").alias("rec_id")), titles, queries)
+    return matches.withColumnRenamed("rec_id", "version").join(periods, "version").select(
+        "request_id", "rec_id", "title", "similarity")
+
+
+def search_misspelt_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """``(request_id, rec_id, corrected, similarity)``: matches of the requests
+    whose query holds words that no title has, after each such word was replaced
+    by the nearest word of the titles, at most two edits away."""
+    work = WorkDir(spark, "corrected")
+    recs = work.store("titles", load_tokenized(spark, folder))
+    vocabulary = work.store("vocabulary", token_frequencies(recs))
+    queries = work.store("queries", correct_queries(se.valid_queries(load_requests(spark, folder)), vocabulary))
+    matches = se.scan_select(recs.where(~F.col("kind").isin(*HOME_PAGE_KINDS)), queries)
+    return matches.join(queries.select("request_id", "corrected"), "request_id").select(
+        "request_id", "rec_id", "corrected", "similarity")
+
+
 def prefix_select_rarest_vs_lexicographic(spark: SparkSession, folder: str) -> DataFrame:
     """Per request with τ in [0.6, 1]: how many records share a prefix token
     with its query when tokens are ordered by code point, and when ordered

@@ -9,7 +9,7 @@ time only breaks ties on ``modified_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jacquard.operators.ranking import number_within_groups
@@ -45,6 +45,23 @@ def current_versions(records: DataFrame, columns: tuple[str, ...] | None = None)
     return out.select("rec_id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+def title_periods(records: DataFrame) -> DataFrame:
+    """``(rec_id, title, kind, since, until)``: which title and kind every
+    record had at which time, judged by the rows delivered until then. A period
+    holds from ``since`` up to but without ``until``, which is null for the last.
+
+    Rows of one delivery time are reduced to their newest version before they
+    are put in order, and late rows with an older version open no period."""
+    newest = records.groupBy("rec_id", "delivered_at").agg(F.max(version_key(records, ("kind",))).alias("version"))
+    by_time = Window.partitionBy("rec_id").orderBy("delivered_at")
+    states = newest.withColumn("version", F.max("version").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    states = states.select("rec_id", "delivered_at", F.struct("version.title", "version.kind").alias("state"))
+    before = F.lag("state").over(by_time)
+    changes = states.withColumn("same", before.isNotNull() & before.eqNullSafe(F.col("state"))).where("not same")
+    return changes.select("rec_id", "state.title", "state.kind", F.col("delivered_at").alias("since"),
+                          F.lead("delivered_at").over(by_time).alias("until"))
+
+
 def corpus(records: DataFrame, exclude_kinds: tuple[str, ...] = ()) -> DataFrame:
     """The title corpus ``(rec_id, text, kind)``: current title per record,
     exactly as delivered, nulls included. Records whose current kind is in
