@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jacquard.functions.text import STOP_WORDS
@@ -29,6 +29,11 @@ from jacquard.operators.records import tokenize_records
 METHODS = ("token", "prefix", "segment")
 ORDERS = ("lexicographic", "rarest")
 VARIANTS = ("full", "short")
+#: Most signatures that a lookup pushes into the scan, about those of one query. For more,
+#: comparing every row read with all of them costs more than the skipped pages save.
+MOST_PUSHED = 16
+#: Rows of a page of stored postings, the least that a lookup reads.
+PAGE_ROWS = 2_000
 
 
 def check_tau(tau) -> float:
@@ -158,6 +163,7 @@ def write_index(index: Index, path: str, buckets: int | None = None,
         .sortWithinPartitions("bucket", "sig", "rec_id")
         .write.mode("overwrite")
         .partitionBy("bucket")
+        .option("parquet.page.row.count.limit", PAGE_ROWS)
         .parquet(f"{path}/postings")
     )
     settings = replace(index, buckets=buckets).settings()
@@ -186,17 +192,34 @@ def read_index(spark: SparkSession, path: str) -> Index:
                  stop_words=tuple(st.get("stop_words", STOP_WORDS)), path=path)
 
 
+def _one_of(sigs: list[str]) -> Column:
+    """Whether ``sig`` is one of the sorted ``sigs``, as a search tree of ranges.
+    Unlike one long list, Parquet readers can check it against the least and
+    greatest signature of every page."""
+    if len(sigs) <= 8:
+        return F.col("sig").isin(sigs)
+    middle = len(sigs) // 2
+    return ((F.col("sig") < sigs[middle]) & _one_of(sigs[:middle])) | ((F.col("sig") >= sigs[middle]) & _one_of(sigs[middle:]))
+
+
 def lookup_postings(index: Index, sigs: DataFrame, prune: bool = True) -> DataFrame:
     """Postings of the signatures in ``sigs`` (any columns plus ``sig``).
 
     Reads only the bucket folders those signatures hash to: the distinct
     buckets (at most the index's bucket count, a proven bound) become a
-    partition filter, so the scan shows ``PartitionFilters`` on ``bucket``;
-    the equi-join on (bucket, sig) then keeps exact key matches."""
+    partition filter, so the scan shows ``PartitionFilters`` on ``bucket``.
+    Up to ``MOST_PUSHED`` signatures are also pushed into the scan, which then
+    skips the pages of the sorted files that hold none of them. The equi-join on
+    (bucket, sig) keeps exact key matches in either case."""
     keyed = sigs.withColumn("bucket", bucket_of("sig", index.buckets))
     postings = index.postings
     if prune and "bucket" in postings.columns:
-        wanted = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        few = keyed.where("sig IS NOT NULL").select("bucket", "sig").distinct().limit(MOST_PUSHED + 1).collect()
+        if len(few) <= MOST_PUSHED:
+            wanted = sorted({r["bucket"] for r in few})
+            postings = postings.where(_one_of(sorted(r["sig"] for r in few))) if few else postings
+        else:
+            wanted = [r[0] for r in keyed.select("bucket").distinct().collect()]
         postings = postings.where(F.col("bucket").isin(wanted)) if wanted else postings.limit(0)
     elif "bucket" not in postings.columns:
         postings = postings.withColumn("bucket", bucket_of("sig", index.buckets))
