@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jacquard.llm.wordhash import mix
-from jacquard.operators.ranking import number_within_groups
 from jacquard.sources.tables import read_table
 
 WINDOW, REACH = 16, 8
@@ -135,24 +134,29 @@ def fingerprint(text: Column) -> Column:
     return F.pandas_udf(lambda texts: texts.map(lambda t: as_text(filters(t or ""))), "string")(text)
 
 
-#: Documents that are compared in one group.
-GROUP_DOCS = 500
+#: Documents of a range of ids, about, and the most ranges. Ranges are read as streams, so they may be of any size.
+RANGE_DOCS, MOST_RANGES = 500, 10_000
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """A group of neighbouring documents and the first one after them."""
-    rows = rows.sort_values(["copy", "id"], ignore_index=True)
-    texts = rows["text"].fillna("").tolist()
-    own = [filters(t) for t in texts]
-    out = []
-    for i in range(len(rows) - 1):
-        n = len(texts[i])
-        edited = texts[i][:n - n // 4] + texts[i + 1][:n // 4]
-        bits = filters(edited)
-        out.append((int(rows["id"][i]), n, hashlib.sha256(edited.encode()).hexdigest(), as_text(own[i]), as_text(bits),
-                    likeness(own[i], bits), likeness(own[i], own[i + 1])))
-    return pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                                      "near_edited", "near_next"])
+def _compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each document and the one after it, for rows in order. The last
+    document of a range only follows."""
+    before = None
+    for rows in parts:
+        out = []
+        for group, doc_id, text in zip(rows["group"], rows["id"], rows["text"].fillna("")):
+            own = filters(text)
+            if before and before[0] == group:
+                _, last_id, last, bits = before
+                n = len(last)
+                edited = last[:n - n // 4] + text[:n // 4]
+                edited_bits = filters(edited)
+                out.append((last_id, n, hashlib.sha256(edited.encode()).hexdigest(), as_text(bits), as_text(edited_bits),
+                            likeness(bits, edited_bits), likeness(bits, own)))
+            before = group, doc_id, text, own
+        if out:
+            yield pd.DataFrame(out, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                                             "near_edited", "near_next"])
 
 
 def compare_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,14 +168,21 @@ def compare_neighbours(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     integers without repeats; other columns are ignored. An empty table gives an
     empty result."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    # Numbered ids cut the table into groups of a fixed size, however many there are. The first
-    # document of a group also ends the group before; the first of all ends the last group.
-    numbers = number_within_groups(rows.select("id"), [], [F.col("id")], "place", start=0)
-    last = F.lit((max(rows.count(), 1) - 1) // GROUP_DOCS)
-    own = F.floor(F.col("place") / GROUP_DOCS)
-    groups = F.when(F.col("place") % GROUP_DOCS == 0, F.array(own, F.when(own == 0, last).otherwise(own - 1))).otherwise(F.array(own))
-    dealt = rows.join(numbers, "id").select("id", "text", F.posexplode(groups).alias("copy", "group"))
-    return dealt.groupBy("group").applyInPandas(
+    span = rows.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("low")).first()
+    ranges = max(1, min(MOST_RANGES, span["n"] // RANGE_DOCS))
+    # Cut the ids into ranges; each range also gets the document that follows its last.
+    cuts = rows.agg(F.percentile_approx("id", [i / ranges for i in range(ranges)], 100_000)).first()[0] or [0]
+    cuts = np.unique(np.array([span["low"] or 0, *cuts], np.int64))
+
+    @F.pandas_udf("array<int>")
+    def ranges_of(ids: pd.Series) -> pd.Series:
+        at = np.searchsorted(cuts, ids.to_numpy(), "right") - 1
+        first = cuts[at] == ids.to_numpy()
+        return pd.Series([[int(g), int(g - 1) % len(cuts)] if f else [int(g)] for g, f in zip(at, first)])
+
+    dealt = rows.select("id", "text", F.posexplode(ranges_of("id")).alias("copy", "group"))
+    # The copy for the range before stands after that range's documents, also where it is the first of all.
+    return dealt.repartition("group").sortWithinPartitions("group", "copy", "id").mapInPandas(
         _compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                   "near_edited double, near_next double").withColumnRenamed("doc_id", id_col)
 

@@ -302,7 +302,7 @@ def test_codewords_differ_in_many_bits():
 
 @pytest.mark.parametrize("group", [500, 7])
 def test_fingerprints(spark, texts, monkeypatch, group):
-    monkeypatch.setattr(fingerprints, "GROUP_DOCS", group)
+    monkeypatch.setattr(fingerprints, "RANGE_DOCS", group)
     got = fingerprints.compare_neighbours(table(spark, texts)).orderBy("doc_id").collect()
     assert len(got) == len(texts)
     for i, row in enumerate(got):
