@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from jacquard.functions.similarity import jaccard, set_overlap
 from jacquard.functions.text import distinct_tokens
-from jacquard.operators.merge import CurrentRecords, PrefixPostings, UpdatableIndex
+from jacquard.operators.merge import CurrentRecords, PrefixPostings, TextCorpusIndex, UpdatableIndex
 from jacquard.operators.search import prepare_requests
 from jacquard.operators.snapshots import IndexSnapshots
 from jacquard.plans.common import HOME_PAGE_KINDS, output_dir, persist
-from jacquard.sources.records import RECORD_COLUMNS, corpus
+from jacquard.sources.records import RECORD_COLUMNS, corpus, read_numbered_lines
 from jacquard.sources.tables import read_table
 
 CURRENT_COLUMNS = ("rec_id", "rec_key", "kind", "venue", "year", "title", "authors", "modified_at")
@@ -73,6 +73,18 @@ def search_updated_index(spark: SparkSession, folder: str, cutoff: str = "2025-0
     return before.join(after.withColumnRenamed("similarity", "sim_after"), ["request_id", "rec_id"], "full")
 
 
+def update_text_corpus(spark: SparkSession, old_path: str, new_path: str, out: str | None = None) -> DataFrame:
+    """Save a token index of the text files at ``old_path``, then bring it in step
+    with the edition at ``new_path`` without a rebuild: ``(line_id, text, copy,
+    state)`` for the lines of either edition. Equal lines are numbered by ``copy``
+    from 1, so of 3 equal lines that become 5, 3 are kept and 2 added. The order of
+    lines means nothing. With ``out``, the index stays there."""
+    index = TextCorpusIndex(spark, output_dir(spark, "text-corpus-index", out))
+    index.update(read_numbered_lines(spark, old_path))
+    lines = index.update(read_numbered_lines(spark, new_path))
+    return lines.select(F.col("rec_id").alias("line_id"), "text", F.col("copy").cast("int").alias("copy"), "state")
+
+
 def index_snapshots(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Publish a snapshot of the prefix index (τ 0.6, all kinds) for each calendar year
     (UTC) of deliveries, of all records delivered up to its end, and list what each

@@ -72,15 +72,21 @@ def corpus(records: DataFrame, exclude_kinds: tuple[str, ...] = ()) -> DataFrame
     return cur.select("rec_id", F.col("title").alias("text"), "kind")
 
 
-def read_text_corpus(spark, path: str, partitions: int | None = None) -> DataFrame:
-    """Read one record per line from text files into ``(rec_id, text)``.
+def read_numbered_lines(spark, path: str) -> DataFrame:
+    """Lines of text files as ``(rec_id, text, copy)``, equal lines numbered from 1.
 
     Plain text carries no ids. A line's id is a 64-bit hash of its text and its
     number among equal lines, so it depends neither on the order of lines nor on how
     files are split, and identical lines stay separate records. Two of a billion
     different lines share an id with a chance of 3%."""
     lines = number_within_groups(spark.read.text(path), ["value"], [F.col("value")], "copy")
-    lines = lines.select(F.xxhash64("value", "copy").alias("rec_id"), F.col("value").alias("text"))
+    return lines.select(F.xxhash64("value", "copy").alias("rec_id"), F.col("value").alias("text"), "copy")
+
+
+def read_text_corpus(spark, path: str, partitions: int | None = None) -> DataFrame:
+    """Read one record per line from text files into ``(rec_id, text)``, with the
+    ids of :func:`read_numbered_lines`."""
+    lines = read_numbered_lines(spark, path).select("rec_id", "text")
     if partitions:
         lines = lines.repartition(partitions, "rec_id")
     return lines
