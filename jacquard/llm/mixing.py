@@ -6,6 +6,8 @@ and every slot draws its output shard, so a shard's counts of the sources are a
 multinomial draw whose totals meet the targets. A slot's number, sent through the
 source's pseudorandom permutation, is the index of its block; slots beyond the last
 block start the source anew with another permutation. Blocks join slots by index.
+Tables with a row for each block or text are always joined by sorting: they grow with
+the texts, so a copy of one would in the end fill the memory of the driver.
 
 Positions in the streams are running sums over many short stretches of each
 source, and slots are made in chunks, so a source that holds a third of all texts is
@@ -99,7 +101,7 @@ def draw(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source
         F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))).alias("block"))
     low = F.greatest("start", F.col("block") * BLOCK_WORDS)
     high = F.least("end", (F.col("block") + 1) * BLOCK_WORDS)
-    uses = cut.join(used, ["number", "block"]).select(
+    uses = cut.join(used.hint("merge"), ["number", "block"]).select(
         "doc", (low - F.col("start")).alias("first"), (high - low).alias("words"), "times")
     return texts, slots, uses
 
@@ -131,5 +133,5 @@ def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     A null text has no words, and no document is taken more than twice."""
     texts, _, uses = draw(read_table(spark, folder, "documents"))
     taken = uses.groupBy("doc").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
-    return texts.join(taken, "doc", "left").select(
+    return texts.join(taken.hint("merge"), "doc", "left").select(
         F.col("doc").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))

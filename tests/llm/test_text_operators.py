@@ -260,6 +260,12 @@ def test_mix_meets_targets(spark, texts):
         (d, t, "doc", "words", "taken", "row") for d, t in mixed.items()}
 
 
+def test_mix_joins_blocks_without_copying_their_table(spark, texts, capsys):
+    mixing.draw(table(spark, texts))[2].explain()
+    blocks = capsys.readouterr().out
+    assert re.findall(r"(\w+HashJoin|SortMergeJoin) \[number#\d+, block", blocks) == ["SortMergeJoin"]
+
+
 def test_languages(spark):
     draw = random.Random(5)
     parts = {"x": ["ka", "lo", "mi"], "y": ["eau", "ou", "tre"], "z": ["sch", "ung", "ei"]}
