@@ -114,8 +114,9 @@ def mix_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     _, _, uses = draw(docs, id_col, text_col, source_col)
     taken = uses.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "words", "times"))).alias("taken"))
     # The caller's columns travel in one struct, so their names cannot meet those used here.
-    words = F.regexp_extract_all(text_col, F.lit(_WORD + r"[ \t-\r]*+"), F.lit(0))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc"), words.alias("words")).join(taken, "doc")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("doc")).join(taken.hint("merge"), "doc")
+    # Cut after the join, which would otherwise move every text twice.
+    rows = rows.withColumn("words", F.regexp_extract_all(F.col("row")[text_col], F.lit(_WORD + r"[ \t-\r]*+"), F.lit(0)))
 
     def part(times: int) -> Column:
         chosen = F.filter("taken", lambda b: b["times"] >= times)

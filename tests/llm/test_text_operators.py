@@ -266,6 +266,12 @@ def test_mix_joins_blocks_without_copying_their_table(spark, texts, capsys):
     assert re.findall(r"(\w+HashJoin|SortMergeJoin) \[number#\d+, block", blocks) == ["SortMergeJoin"]
 
 
+def test_mix_cuts_words_after_moving_texts(spark, texts, capsys):
+    mixing.mix_texts(table(spark, texts)).explain()
+    mixed = capsys.readouterr().out
+    assert mixed.index("regexp_extract_all") < mixed.index("SortMergeJoin [doc")
+
+
 def test_languages(spark):
     draw = random.Random(5)
     parts = {"x": ["ka", "lo", "mi"], "y": ["eau", "ou", "tre"], "z": ["sch", "ung", "ei"]}
