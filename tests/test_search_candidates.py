@@ -3,6 +3,7 @@
 import random
 
 from jacquard.operators import search as se
+from jacquard.operators.index import build_index
 from jacquard.operators.records import tokenize_records
 
 #: One word is in all titles; only the first title resembles the query.
@@ -41,3 +42,16 @@ def similar(texts, queries):
     sets = [set(t.split()) for t in texts]
     return {(i, r) for i, query, tau in queries for r, s in enumerate(sets)
             if len(s & set(query.split())) >= tau * len(s | set(query.split()))}
+
+
+def test_one_shared_word_makes_no_likely_posting(spark):
+    recs, reqs = prepared(spark, TITLES, [(1, QUERY, 0.5)])
+    index = build_index(recs, "token", 0.5, order="rarest")
+    assert ids(se.likely_postings(index, se.rarest_query_prefix(reqs, index.frequencies), reqs)) == {(1, 0)}
+
+
+def test_no_match_of_an_index_is_lost(spark):
+    texts, queries = drawn()
+    recs, reqs = prepared(spark, texts, queries)
+    for method, select in (("token", se.token_select), ("prefix", se.prefix_select)):
+        assert ids(select(build_index(recs, method, 0.3, order="rarest"), reqs)) == similar(texts, queries)
