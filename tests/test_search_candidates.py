@@ -55,3 +55,15 @@ def test_no_match_of_an_index_is_lost(spark):
     recs, reqs = prepared(spark, texts, queries)
     for method, select in (("token", se.token_select), ("prefix", se.prefix_select)):
         assert ids(select(build_index(recs, method, 0.3, order="rarest"), reqs)) == similar(texts, queries)
+
+
+def test_no_match_by_repeat_counting_score_is_lost(spark):
+    texts, queries = drawn()
+    recs, reqs = prepared(spark, texts, queries)
+    expected = set()
+    for i, query, tau in queries:
+        for r, words in enumerate(t.split() for t in texts):
+            hits = sum(w in query.split() for w in words)
+            if hits / (len(words) + len(query.split()) - hits) >= tau:
+                expected.add((i, r))
+    assert ids(se.list_measure_select(recs, reqs)) == expected
