@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from jacquard.operators import frequent
 from jacquard.operators import join as jn
 from jacquard.operators.index import build_index
 
@@ -41,3 +42,28 @@ def test_sets_paired_by_several_tokens_lose_no_pair(spark):
                  jn.combined_candidates(postings, index.records, index.frequencies, tau).collect()}
         similar = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= tau * len(sets[a] | sets[b])}
         assert similar and similar <= found
+
+
+def test_frequent_tokens_meet_by_several_at_once_and_lose_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(frequent, "LEAST_HELD", 12)
+    draw = random.Random(5)
+    common, rare = [f"c{i}" for i in range(12)], [f"r{i}" for i in range(60)]
+    sets = [set(draw.choices(common, k=draw.randint(1, 8)) + draw.choices(rare, k=draw.randint(0, 3))) for _ in range(80)]
+    sets += [s | {draw.choice(rare)} for s in sets[:40]]
+    index = build_index(spark.createDataFrame([(i, " ".join(s)) for i, s in enumerate(sets)], "rec_id long, text string"),
+                        "prefix", 0.5, order="rarest")
+    levels = frequent.frequent_tokens(index.frequencies)
+    assert sum(map(len, levels.levels)) >= 8
+    for tau in (0.5, 0.6, 0.8, 1.0):
+        postings = jn.trim_prefix(index.postings, tau)
+        found = {tuple(sorted((r["a"], r["b"]))) for r in
+                 jn.combined_candidates(postings, index.records, index.frequencies, tau).collect()}
+        similar = {(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= tau * len(sets[a] | sets[b])}
+        assert similar and similar <= found
+
+
+def test_one_frequent_token_gives_no_key(spark):
+    titles = [f"shared a{i} b{i} c{i} d{i} e{i}" for i in range(frequent.LEAST_HELD)]
+    index = build_index(spark.createDataFrame(list(enumerate(titles)), "rec_id long, text string"), "prefix", 0.6, order="rarest")
+    keys = frequent.combined_keys(index.records.select("rec_id", "n", "tokens"), frequent.frequent_tokens(index.frequencies), 0.6, 2)
+    assert keys.isEmpty()
