@@ -62,7 +62,7 @@ def search_updated_index(spark: SparkSession, folder: str, cutoff: str = "2025-0
     path = output_dir(spark, "updated-index", out)
     deliveries = read_table(spark, folder, "bib_records").select(*RECORD_COLUMNS)
     early = F.coalesce(F.col("delivered_at") < F.lit(cutoff).cast("timestamp"), F.lit(False))
-    requests = prepare_requests(read_table(spark, folder, "search_requests"))
+    requests = persist(prepare_requests(read_table(spark, folder, "search_requests")), f"{path}/requests")
     index = UpdatableIndex(spark, f"{path}/index", tau=0.6, without_kinds=HOME_PAGE_KINDS)
     requests.where(~F.col("tau_ok") | (F.col("tau") < index.tau)).select(
         "request_id", "tau", F.lit(f"tau outside [{index.tau}, 1]").alias("reason")).write.parquet(f"{path}/rejected")

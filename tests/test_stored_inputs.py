@@ -4,7 +4,7 @@ import glob
 from datetime import datetime
 from urllib.parse import urlparse
 
-from jacquard.plans import cluster_jobs
+from jacquard.plans import cluster_jobs, search_jobs
 from jacquard.sources.tables import shared_dir
 
 DAY = datetime(2024, 1, 1)
@@ -21,3 +21,11 @@ def test_titles_are_stored_once(spark, tmp_path):
     assert {tuple(r) for r in clusters} == {(0, 0, 2), (1, 0, 2)}
     # The index holds the titles; there is no other copy of them.
     assert set(glob.glob(stored)) == before
+
+
+def test_requests_are_tokenized_once(spark, tmp_path):
+    spark.createDataFrame([(1, "One, two", None, "scan"), (2, None, 0.5, "scan")],
+                          "request_id long, query string, tau double, method string").write.parquet(f"{tmp_path}/search_requests.parquet")
+    requests = search_jobs.load_requests(spark, str(tmp_path))
+    assert {(r["request_id"], r["tau"], r["q_n"]) for r in requests.collect()} == {(1, 0.8, 2), (2, 0.5, 0)}
+    assert not any("search_requests.parquet" in f for f in requests.inputFiles())
