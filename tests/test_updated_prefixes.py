@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from jacquard.operators.merge import RECORD_SCHEMA, UpdatableIndex
 from jacquard.operators.search import prepare_requests
+from jacquard.streaming import jobs
 
 DAY = datetime(2024, 1, 1)
 #: "a" comes first by code point and is in all titles.
@@ -36,3 +37,11 @@ def test_common_word_stays_out_of_prefixes_and_no_match_is_lost(spark, tmp_path)
     later = {i: f"new words b{i}" for i in range(60, 80)} | {1: "a", 9: "new words b9"}
     index.update(deliveries(spark, later, 1))
     assert found() == similar(TITLES | later, queries, 0.6)
+
+
+def test_common_word_pairs_no_streamed_records(spark, tmp_path):
+    titles = TITLES | {50: "e3 d3 c3 b3 a"}
+    deliveries(spark, titles).write.parquet(f"{tmp_path}/bib_records.parquet")
+    pairs = jobs.stream_duplicate_detection(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [tuple(r) for r in pairs] == [(3, 50, 1.0)]
+    assert spark.read.parquet(f"{tmp_path}/out/postings/rows").where("sig = 'a'").isEmpty()
