search_updated_index: clean titles once and write postings once

Symptom: Each update of a saved index made the tokens of its titles more than once and wrote its postings twice.
Evidence: Spark moved the filter on the token count below the tokens, so the plan repeated their regular expressions; the two stages that explode tokens were the slowest. Postings went through a staged copy before they were appended.
Fix: Texts without tokens are left out by a look at the text, tokens of changed records are stored for both of their uses, and postings are appended directly. A merge compares the delivered with the stored versions in one join, and a search reads only the columns that decide its titles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2241 -> 2192 s, shuffle 12.32 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 8.40 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 956 -> 956 MB; at 6 GB of input CPU 13796 -> 9625 s, shuffle 85.11 -> 79.74 GB, spill 0.48 -> 0.48 GB, read 53.59 -> 51.97 GB, longest task 94 -> 74 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 2095 -> 1452 s, shuffle 12.32 -> 11.43 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 8.40 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 956 -> 956 MB.

@@ -20,6 +20,9 @@ PUNCTUATION = r"[\p{P}\p{Punct}]"
 # separators U+001C..U+001F and NEL U+0085.
 WHITESPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]+"
 
+# A character that neither cleaning nor splitting takes away.
+TOKEN_CHARACTER = r"[^\p{P}\p{Punct}\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
 # Stop words: a segment equal to one of these is not used as a signature.
 STOP_WORDS = ("a", "an", "the", "in", "on", "at", "for", "with", "to", "from")
 
@@ -43,6 +46,11 @@ def distinct_tokens(c) -> Column:
     return F.array_distinct(tokens(c))
 
 
+def has_tokens(c) -> Column:
+    """Whether a raw text has any token, without making them; null for null."""
+    return _col(c).rlike(TOKEN_CHARACTER)
+
+
 def token_count(arr) -> Column:
     """Length of a token array, 0 for null."""
     return F.coalesce(F.size(_col(arr)), F.lit(0)).cast("int")

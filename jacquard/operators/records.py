@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jacquard.functions.text import distinct_tokens, java_space_tokens, clean_text, token_count, tokens
+from jacquard.functions.text import distinct_tokens, has_tokens, java_space_tokens, clean_text, token_count, tokens
 
 
 def tokenize_records(corpus: DataFrame, id_col: str = "rec_id", text_col: str = "text",
@@ -31,9 +31,12 @@ def tokenize_records(corpus: DataFrame, id_col: str = "rec_id", text_col: str =
 
 
 def with_tokens(corpus: DataFrame, id_col: str = "rec_id", text_col: str = "text") -> DataFrame:
-    """``(id, tokens, n)`` for records that have at least one token."""
+    """``(id, tokens, n)`` for records that have at least one token.
+
+    Texts without tokens are left out by looking at the text. Spark would move a filter
+    on ``n`` below the tokens and make them once more for it."""
     return (
-        corpus.select(F.col(id_col).alias("rec_id"), distinct_tokens(F.col(text_col)).alias("tokens"))
+        corpus.where(has_tokens(text_col))
+        .select(F.col(id_col).alias("rec_id"), distinct_tokens(F.col(text_col)).alias("tokens"))
         .withColumn("n", token_count("tokens"))
-        .where(F.col("n") > 0)
     )

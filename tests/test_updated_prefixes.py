@@ -2,7 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from jacquard.operators.merge import RECORD_SCHEMA, UpdatableIndex
+from pyspark.sql import functions as F
+
+from jacquard.functions.text import distinct_tokens
+from jacquard.operators.merge import RECORD_SCHEMA, CurrentRecords, PrefixPostings, UpdatableIndex
+from jacquard.operators.records import with_tokens
 from jacquard.operators.search import prepare_requests
 from jacquard.streaming import jobs
 
@@ -45,3 +49,37 @@ def test_common_word_pairs_no_streamed_records(spark, tmp_path):
     pairs = jobs.stream_duplicate_detection(spark, str(tmp_path), f"{tmp_path}/out").collect()
     assert [tuple(r) for r in pairs] == [(3, 50, 1.0)]
     assert spark.read.parquet(f"{tmp_path}/out/postings/rows").where("sig = 'a'").isEmpty()
+
+
+def test_titles_are_cleaned_once(spark, tmp_path):
+    texts = ["a, b a", "", None, " \u3000\x1c\x85\xa0", "- . $ +", "\u2014x\u2014", "\u0130", "\u4e2d", "\u0301"]
+    spark.createDataFrame(list(enumerate(texts)), "rec_id long, text string").write.parquet(f"{tmp_path}/texts")
+    stored = spark.read.parquet(f"{tmp_path}/texts")
+    found = with_tokens(stored)
+    assert found._jdf.queryExecution().executedPlan().toString().count("regexp_replace") == 1
+    want = stored.select("rec_id", distinct_tokens("text").alias("tokens")).where(F.size("tokens") > 0)
+    assert {r["rec_id"]: (r["tokens"], r["n"]) for r in found.collect()} == {r[0]: (r[1], len(r[1])) for r in want.collect()}
+
+
+def test_ties_nulls_and_repeats_in_later_deliveries(spark, tmp_path):
+    def row(rec, title, day, key="k", kind="article", venue=None, authors=None):
+        return rec, key, kind, venue, None, title, authors, DAY + timedelta(day), DAY
+
+    def merge(*rows):
+        return sorted(r["rec_id"] for r in records.merge(spark.createDataFrame(rows, RECORD_SCHEMA)).collect())
+
+    records = CurrentRecords(spark, f"{tmp_path}/records")
+    assert merge(row(1, "one", 1), row(2, None, 1), row(3, "three", 5), row(4, "four", 1, "a", "www"), row(4, "four", 1, "a", "www")) == [1, 2, 3, 4]
+    # The same row, a title in place of null, a late row, and ties that other columns decide.
+    later = row(1, "one", 1), row(2, "two", 1), row(3, "late", 4), row(4, "four", 1, "b", "article"), row(5, " ", 1, authors=["x", None])
+    assert merge(*later) == [2, 4, 5]
+    assert merge(*later) == []
+    assert merge(row(1, "one", 1, authors=[]), row(5, " ", 1, authors=["x"]), row(4, "four", 1, "a", "zzz")) == [1]
+    narrow = records.valid(("rec_id", "kind", "title"))
+    assert sorted(map(tuple, narrow.collect())) == [(1, "article", "one"), (2, "article", "two"), (3, "article", "three"), (4, "article", "four")]
+
+
+def test_empty_change_adds_no_files(spark, tmp_path):
+    index = PrefixPostings(spark, f"{tmp_path}/postings")
+    index.apply(spark.createDataFrame([], "rec_id long, title string"))
+    assert not (tmp_path / "postings").exists() and index.postings().isEmpty()
